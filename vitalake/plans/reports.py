@@ -60,7 +60,7 @@ def distinct_report(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def approx_distinct_report(tables: dict[str, DataFrame], rsd: float = 0.02) -> DataFrame:
+def approx_distinct_report(tables: dict[str, DataFrame], rsd: float = 0.04) -> DataFrame:
     return union_all(
         *[
             approx_distinct_counts(df, rsd=rsd).select(F.lit(name).alias("table_name"), "column_name", "distinct_estimate")
