@@ -13,18 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def _dialect(sep: str, line_sep: str | None) -> dict[str, str]:
+def _dialect(sep: str, line_sep: str | None, writing: bool) -> dict[str, str]:
     options = {
         "sep": sep,
         "quote": '"',
         "escape": '"',
         "header": "true",
         "nullValue": "",
-        "emptyValue": '""',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "encoding": "UTF-8",
     }
+    if writing:
+        # The empty string is written as a quoted empty field, null as nothing.
+        options["emptyValue"] = '""'
+    else:
+        # An unquoted empty field already reads as null; a marker that no text
+        # holds keeps a quoted empty field as the empty string.
+        options["nullValue"] = "\u0000"
+        options["emptyValue"] = ""
     if line_sep is not None:
         options["lineSep"] = line_sep
     return options
@@ -38,7 +45,7 @@ def write_csv(
     mode: str = "overwrite",
 ) -> None:
     """Write ``df`` as a CSV dataset (a folder of part files), replacing earlier output."""
-    df.write.mode(mode).options(**_dialect(sep, line_sep)).csv(path)
+    df.write.mode(mode).options(**_dialect(sep, line_sep, writing=True)).csv(path)
 
 
 def text_schema(columns: Sequence[str]) -> T.StructType:
@@ -63,7 +70,7 @@ def read_csv(
     the others. ``multiline`` allows quoted cells that span lines; it makes
     each file a single split. Values listed in ``null_values`` read as null.
     """
-    reader = spark.read.options(**_dialect(sep, None)).option(
+    reader = spark.read.options(**_dialect(sep, None, writing=False)).option(
         "multiLine", "true" if multiline else "false"
     )
     if schema is not None:
