@@ -31,10 +31,12 @@ def duck(sf_dir, sql):
     return cols, rel.fetchall()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_oracle(spark, sf01, name):
-    cols, want = duck(sf01, ORACLE_SQL[name])
-    df = getattr(q, name)(spark, sf01)
+def test_matches_oracle(spark, data_root, folder, name):
+    lake = os.path.join(data_root, folder)
+    cols, want = duck(lake, ORACLE_SQL[name])
+    df = getattr(q, name)(spark, lake)
     assert list(df.columns) == list(cols)
     got = sorted((tuple(canon(v) for v in r) for r in df.collect()), key=repr)
     want = sorted((tuple(canon(v) for v in r) for r in want), key=repr)

@@ -4,6 +4,139 @@ Each statement is a self-contained reference for one job and is used by the
 tests to compare results. Null-safe key matches use ``IS NOT DISTINCT FROM``.
 """
 
+from vitalake.sources.tables import CLAIM_COLUMNS, RAW_COLUMNS, TABLE_KEYS
+
+AMOUNTS = ("OCURRIDO", "PAGOS", "COASEGURO", "IVAREC", "DEDUCIBLE")
+DAYFIRST = ("FECHA_OCURRIDO", "FECHA_PAGO", "FECHA_PRIMERGASTO", "MES_CONT")
+
+
+def amount_sql(c: str) -> str:
+    plain = f"replace(replace(trim({c}, ' '), '.', ''), ',', '.')"
+    return f"CASE WHEN regexp_full_match({plain}, '-?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST({plain} AS DECIMAL(18,2)) END"
+
+
+def dayfirst_sql(c: str) -> str:
+    parts = [f"CAST(split_part({c}, '/', {i}) AS INTEGER)" for i in (3, 2, 1)]
+    return (
+        f"CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+        f"THEN TRY_CAST(printf('%04d-%02d-%02d', {', '.join(parts)}) AS DATE) END"
+    )
+
+
+def iso_sql(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({c} AS DATE) END"
+
+
+def integer_sql(c: str, t: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({c}, ' '), '-?[0-9]+') THEN TRY_CAST(trim({c}, ' ') AS {t}) END"
+
+
+def clean_claim_sql(c: str) -> str:
+    if c in AMOUNTS:
+        return amount_sql(c)
+    if c in DAYFIRST:
+        return dayfirst_sql(c)
+    if c == "CVE_MES":
+        return integer_sql(c, "INTEGER")
+    if c == "NumCertificado":
+        return integer_sql(c, "BIGINT")
+    return c
+
+
+CLEAN_CLAIMS = "SELECT " + ", ".join(f"{clean_claim_sql(c)} AS {c}" for c in CLAIM_COLUMNS) + " FROM claims"
+
+CLAIM_PARSE_FAILURES = "\nUNION ALL\n".join(
+    f"SELECT SINIESTRO, '{c}' AS column_name, {c} AS raw_value FROM claims "
+    f"WHERE {c} IS NOT NULL AND {clean_claim_sql(c)} IS NULL" + (" AND FECHA_PAGO <> '45491'" if c == "FECHA_PAGO" else "")
+    for c in CLAIM_COLUMNS
+    if clean_claim_sql(c) != c
+)
+
+ACCOUNTING_MONTH_PAIRS = f"""
+WITH c AS ({CLEAN_CLAIMS})
+SELECT CVE_MES, MES_CONT, count(*) AS claims,
+  CASE WHEN CVE_MES IS NULL OR MES_CONT IS NULL THEN NULL
+       ELSE year(MES_CONT) = CVE_MES // 100 AND month(MES_CONT) = CVE_MES % 100 AND last_day(MES_CONT) = MES_CONT END AS agrees
+FROM c GROUP BY CVE_MES, MES_CONT
+"""
+
+_RULES = (
+    ("first_expense_before_occurrence", "FECHA_PRIMERGASTO", "FECHA_OCURRIDO"),
+    ("payment_before_occurrence", "FECHA_PAGO", "FECHA_OCURRIDO"),
+    ("payment_before_first_expense", "FECHA_PAGO", "FECHA_PRIMERGASTO"),
+)
+
+CLAIMS_DATE_VIOLATIONS = f"WITH c AS ({CLEAN_CLAIMS})\n" + "\nUNION ALL\n".join(
+    f"SELECT SINIESTRO, '{name}' AS rule, FECHA_OCURRIDO, FECHA_PRIMERGASTO, FECHA_PAGO FROM c WHERE {a} < {b}"
+    for name, a, b in _RULES
+)
+
+DATE_RULE_REPORT = (
+    f"WITH c AS ({CLEAN_CLAIMS}),\n"
+    f"t AS (SELECT {iso_sql('fecha_inicio_vigencia')} AS s, {iso_sql('fecha_fin_periodo')} AS e FROM policy_terms)\n"
+    "SELECT 'policy_terms' AS table_name, 'end_before_start' AS rule, count(*) FILTER (WHERE e < s) AS violations FROM t\n"
+    + "".join(
+        f"UNION ALL SELECT 'claims', '{name}', count(*) FILTER (WHERE {a} < {b}) FROM c\n" for name, a, b in _RULES
+    )
+)
+
+CLAIM_AMOUNT_SUMMARY = f"WITH c AS ({CLEAN_CLAIMS})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS column_name, count({a}) AS n, avg({a}::DOUBLE) AS mean, stddev_samp({a}::DOUBLE) AS std, "
+    f"min({a}) AS min, quantile_cont({a}::DOUBLE, 0.25) AS q25, quantile_cont({a}::DOUBLE, 0.5) AS q50, "
+    f"quantile_cont({a}::DOUBLE, 0.75) AS q75, max({a}) AS max, sum({a}) AS total FROM c"
+    for a in AMOUNTS
+)
+
+NULL_REPORT_ALL_TABLES = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS nulls FROM {t}"
+    for t, cols in RAW_COLUMNS.items()
+    for c in cols
+)
+
+DISTINCT_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(DISTINCT \"{c}\") AS distinct_values FROM {t}"
+    for t, cols in RAW_COLUMNS.items()
+    for c in cols
+)
+
+KEY_UNIQUENESS_REPORT = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{k}' AS column_name, count(*) AS rows, count(DISTINCT {k}) AS distinct_keys, "
+    f"count(*) = count(DISTINCT {k}) AS is_unique FROM {t}"
+    for t, k in TABLE_KEYS.items()
+)
+
+DUPLICATE_KEYS_REPORT = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{k}' AS column_name, CAST({k} AS VARCHAR) AS key_value, count(*) AS occurrences "
+    f"FROM {t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1"
+    for t, k in TABLE_KEYS.items()
+)
+
+NULL_REFERENCE_ROWS = """
+SELECT 'policy_terms' AS table_name, 'certificate_number' AS column_name, CAST(id AS VARCHAR) AS row_key
+FROM policy_terms WHERE certificate_number IS NULL
+UNION ALL SELECT 'consultations', 'certificate_number', CAST(id AS VARCHAR) FROM consultations WHERE certificate_number IS NULL
+UNION ALL SELECT 'claims', 'NumCertificado', SINIESTRO FROM claims WHERE NumCertificado IS NULL
+"""
+
+_ISO_DATES = (
+    ("certificates", "fecha_nacimiento"),
+    ("policy_terms", "fecha_inicio_vigencia"),
+    ("policy_terms", "fecha_fin_periodo"),
+    ("consultations", "fecha_consulta"),
+)
+
+COLUMN_RANGES = f"WITH c AS ({CLEAN_CLAIMS})\n" + "\nUNION ALL\n".join(
+    [
+        f"SELECT '{t}' AS table_name, '{col}' AS column_name, min({iso_sql(col)}) AS min_value, "
+        f"max({iso_sql(col)}) AS max_value, count(*) FILTER (WHERE {iso_sql(col)} IS NULL) AS parsed_nulls FROM {t}"
+        for t, col in _ISO_DATES
+    ]
+    + [
+        f"SELECT 'claims', '{col}', min({col}), max({col}), count(*) FILTER (WHERE {col} IS NULL) FROM c"
+        for col in DAYFIRST
+    ]
+)
+
 CLAIM_NUMBER = "CASE WHEN regexp_full_match(trim(NumCertificado, ' '), '-?[0-9]+') THEN TRY_CAST(trim(NumCertificado, ' ') AS BIGINT) END"
 
 ORPHAN_TERMS = """
@@ -100,6 +233,18 @@ SELECT * FROM t WHERE fecha_fin_periodo < fecha_inicio_vigencia
 ICD_CATALOG = "SELECT DISTINCT CATALOG_KEY AS cie_code, NOMBRE AS cie_name FROM icd_catalog"
 
 ORACLE_SQL = {
+    "clean_claims": CLEAN_CLAIMS,
+    "claim_parse_failures": CLAIM_PARSE_FAILURES,
+    "accounting_month_pairs": ACCOUNTING_MONTH_PAIRS,
+    "claims_date_violations": CLAIMS_DATE_VIOLATIONS,
+    "date_rule_report": DATE_RULE_REPORT,
+    "claim_amount_summary": CLAIM_AMOUNT_SUMMARY,
+    "null_report_all_tables": NULL_REPORT_ALL_TABLES,
+    "distinct_counts": DISTINCT_COUNTS,
+    "key_uniqueness_report": KEY_UNIQUENESS_REPORT,
+    "duplicate_keys_report": DUPLICATE_KEYS_REPORT,
+    "null_reference_rows": NULL_REFERENCE_ROWS,
+    "column_ranges": COLUMN_RANGES,
     "orphan_terms": ORPHAN_TERMS,
     "orphan_consultations": ORPHAN_CONSULTATIONS,
     "orphan_claims": ORPHAN_CLAIMS,

@@ -30,6 +30,17 @@ CLAIM_COLUMNS = (
 )
 
 
+# Columns of each raw table, in stored order.
+RAW_COLUMNS = {
+    "certificates": ("id", "nombre", "email", "edad", "ciudad", "fecha_nacimiento", "numero_certificado", "sexo"),
+    "policy_terms": ("id", "certificate_number", "fecha_inicio_vigencia", "fecha_fin_periodo"),
+    "consultations": ("id", "certificate_number", "fecha_consulta", "specialty", "closure"),
+    "claims": CLAIM_COLUMNS,
+    "pathologies": ("id", "code", "name"),
+    "icd_catalog": ("CATALOG_KEY", "NOMBRE", "CAPITULO", "LSEX", "LINF", "LSUP"),
+}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
