@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _key(df: DataFrame, key: str | Column) -> Column:
@@ -38,16 +39,27 @@ def unreferenced_rows(parent: DataFrame, pk: str | Column, child: DataFrame, fk:
     return parent.join(child_keys, _key(parent, pk).eqNullSafe(child_keys["__fk"]), "left_anti")
 
 
+def _null_safe_key(df: DataFrame, key: str | Column) -> list[Column]:
+    """The key as two never-null columns (is-null flag, value or a filler) with null-safe equality."""
+    k = _key(df, key)
+    filler = F.lit("") if isinstance(df.select(k).schema.fields[0].dataType, T.StringType) else F.lit(0)
+    return [F.isnull(k).alias("__kn"), F.coalesce(k, filler.cast(df.select(k).schema.fields[0].dataType)).alias("__kv")]
+
+
 def key_counts(df: DataFrame, key: str | Column, name: str) -> DataFrame:
-    """Rows per key value (null is one value), reduced map-side before the shuffle."""
-    return df.groupBy(_key(df, key).alias("__k")).agg(F.count(F.lit(1)).alias(name))
+    """Rows per key value (null is one value), reduced map-side before the shuffle.
+
+    The key is grouped in its null-safe two-column form, so a join on those
+    columns reuses the aggregation's partitioning without another shuffle.
+    """
+    return df.groupBy(*_null_safe_key(df, key)).agg(F.count(F.lit(1)).alias(name))
 
 
 def referential_integrity(child: DataFrame, fk: str | Column, parent: DataFrame, pk: str | Column) -> DataFrame:
     """One row: ``orphans`` (child rows with no parent) and ``unreferenced`` (parent rows with no child)."""
     c = key_counts(child, fk, "child_rows")
-    p = key_counts(parent, pk, "parent_rows").withColumnRenamed("__k", "__pk")
-    joined = c.join(p, c["__k"].eqNullSafe(p["__pk"]), "full_outer")
+    p = key_counts(parent, pk, "parent_rows").withColumnsRenamed({"__kn": "__pkn", "__kv": "__pkv"})
+    joined = c.join(p, (c["__kn"] == p["__pkn"]) & (c["__kv"] == p["__pkv"]), "full_outer")
     return joined.agg(
         F.coalesce(F.sum(F.when(F.col("parent_rows").isNull(), F.col("child_rows"))), F.lit(0)).cast("long").alias("orphans"),
         F.coalesce(F.sum(F.when(F.col("child_rows").isNull(), F.col("parent_rows"))), F.lit(0)).cast("long").alias("unreferenced"),
