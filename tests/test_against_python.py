@@ -6,7 +6,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from vitalake.functions.similarity import indel_score
+from vitalake.functions.similarity import indel_score, ratcliff_score
 from vitalake.plans import queries as q
 from vitalake.plans.crosswalk import REJECTED_DIAGNOSES
 
@@ -80,24 +80,25 @@ def test_flatten_and_bridge(spark, data_root, folder):
     assert multiset(got) == multiset(want)
 
 
-def best(text, paths):
+def best(text, paths, score=indel_score):
     top, top_id = 0, None
     for p in sorted(paths, key=lambda p: p["id"]):
-        s = indel_score(text, p["name"]) if text is not None and p["name"] is not None else 0
+        s = score(text, p["name"]) if text is not None and p["name"] is not None else 0
         if s > top:
             top, top_id = s, p["id"]
     return top_id, top
 
 
+@pytest.mark.parametrize("method", ["indel", "ratcliff"])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_crosswalk(spark, data_root, folder):
+def test_crosswalk(spark, data_root, folder, method):
     lake = os.path.join(data_root, folder)
     claims, paths = table(lake, "claims"), table(lake, "pathologies")
     pairs = {(r["CIE10"], r["DIAGNOSIS"]) for r in claims}
     by_id = {p["id"]: p for p in paths}
     triples = []
     for code, diag in pairs:
-        pid, score = best(diag, paths)
+        pid, score = best(diag, paths, indel_score if method == "indel" else ratcliff_score)
         if score > 0:
             triples.append((code, by_id[pid]["code"], score))
     want = []
@@ -107,7 +108,8 @@ def test_crosswalk(spark, data_root, folder):
                 for c2, diag in pairs:
                     if c2 == code and diag not in REJECTED_DIAGNOSES:
                         want.append((code, pcode, score, p["name"], diag))
-    got = [tuple(r) for r in q.icd_pathology_crosswalk(spark, lake).collect()]
+    job = q.icd_pathology_crosswalk if method == "indel" else q.icd_pathology_crosswalk_ratcliff
+    got = [tuple(r) for r in job(spark, lake).collect()]
     assert multiset(got) == multiset(want)
 
 
