@@ -27,6 +27,7 @@ def test_locale_number_errors(spark):
 
 
 def test_dayfirst_dates(spark):
+    # Made-up dates, some deliberately invalid.
     got = one_col(spark, ["1/2/2024", "01/02/2024", "31/02/2024", "45491", "2024-07-18", None, "1/2/24"],
                   lambda c: parse_dayfirst_date(c, sentinels=["45491"], on_error="null"))
     assert got == [date(2024, 2, 1), date(2024, 2, 1), None, None, None, None, None]
@@ -41,6 +42,7 @@ def test_dayfirst_date_raises_but_not_on_sentinel(spark):
 
 
 def test_iso_dates(spark):
+    # Deliberately broken dates, made up for the test.
     got = one_col(spark, ["1968-13-01", "0000-00-00", "12/05/1970", "1979-10-01", None],
                   lambda c: parse_iso_date(c, on_error="null"))
     assert got == [None, None, None, date(1979, 10, 1), None]
