@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LAKE_DIR_CONF = "spark.vitalake.lake.dir"
 
@@ -59,3 +60,41 @@ def unique_path(spark: SparkSession, prefix: str) -> str:
 
 def join_path(base: str, *parts: str) -> str:
     return os.path.join(base, *parts) if "://" not in base else "/".join([base.rstrip("/"), *parts])
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared checkpoint folder and return the written table.
+
+    It is computed once, however often the result is read, and survives the loss
+    of executors. The files go when the Python process ends, or earlier through
+    ``discard``.
+    """
+    spark = df.sparkSession
+    path = unique_path(spark, name)
+    df.write.parquet(path)
+    _stored[path] = spark
+    stored = spark.read.schema(df.schema).parquet(path)
+    stored.stored_path = path
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Remove tables written by ``store`` that nothing will read again."""
+    for df in stored:
+        _remove(df.stored_path)
+
+
+_stored: dict[str, SparkSession] = {}
+
+
+def _remove(path: str) -> None:
+    spark = _stored.pop(path, None)
+    if spark is not None and spark.sparkContext._jsc is not None:
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@atexit.register
+def _remove_all() -> None:
+    for path in list(_stored):
+        _remove(path)
