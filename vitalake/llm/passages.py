@@ -10,19 +10,20 @@ where each edge has one successor wherever it occurs, so a path is compared as a
 2. Per anchor, Spark counts its paths and whether they all read the same. If they do,
    nothing branches there. Repeated and branching anchors are put into bit filters. A
    filter that is too full lets more rows through, which costs time but changes no result.
-3. The second pass sends one row for a repeated path, and one for each window of a path
-   that branches. Each is joined to its first occurrence in the corpus.
-4. Rows that follow each other both in the document and in the source become one passage.
+3. The second pass makes one edge of a repeated path, and one of each window of a path
+   that branches. Of equal edges in one batch of documents only the first goes on; the
+   others are repeats already. So an edge that half the corpus has is one row a batch.
+4. Spark brings equal edges together, and all but the first occurrence are repeats.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalake.llm.words import SPACED, Words, buffer, find_words, map_texts, slices, windows
+from vitalake.llm.words import SPACED, Words, buffer, find_words, map_texts, mix, slices, windows
 from vitalake.session import discard, store
 
 ANCHOR = 6
@@ -101,31 +102,52 @@ def _may_hold(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return ((bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1)).astype(bool)
 
 
+def _open_paths(words: Words, bits: tuple[np.ndarray, np.ndarray], size: int) -> list[np.ndarray]:
+    """Digest, proof, text, place in the text and number of windows of each path that may repeat, or of its windows if it may branch."""
+    anchors = _window_anchors(words, size)
+    at, many = _paths(words, anchors)
+    keep = _may_hold(bits[0], anchors[at])
+    at, many = at[keep], many[keep]
+    branches = _may_hold(bits[1], anchors[at])
+    each = np.where(branches, many, 1)
+    at = np.repeat(at - np.cumsum(each) + each, each) + np.arange(each.sum())
+    many = np.repeat(np.where(branches, 1, many), each)
+    text, end = words.text_of()[at], at + many + size - 1
+    return [words.spans(at, end).view(np.int64), (words.spans(at, end, 1) >> np.uint64(32)).astype(np.uint32).view(np.int32), text, at - words.bounds[text], many]
+
+
 def _edges(texts: DataFrame, held, size: int) -> DataFrame:
-    """Digest, place and number of windows of each path that may repeat, or of each of its windows if it may branch."""
+    """The first of equal edges in each batch, and ``known`` passages that repeat one of these."""
     def run(batches):
         for batch in batches:
+            found, ids = [], batch.column(1).to_numpy()
+            done = 0
             for piece in slices(batch, 0):
-                words, (repeated, branching) = find_words(*buffer(piece.column(0)), SPACED), held.value
-                anchors = _window_anchors(words, size)
-                at, many = _paths(words, anchors)
-                keep = _may_hold(repeated, anchors[at])
-                at, many = at[keep], many[keep]
-                open_ = _may_hold(branching, anchors[at])
-                each = np.where(open_, many, 1)  # rows for each path
-                at = np.repeat(at - np.cumsum(each) + each, each) + np.arange(each.sum())
-                many = np.repeat(np.where(open_, 1, many), each)
-                text = words.text_of()[at]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(words.spans(at, at + many + size - 1).view(np.int64)), pa.array((words.spans(at, at + many + size - 1, 1) >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                    piece.column(1).take(pa.array(text)), pa.array((at - words.bounds[text]).astype(np.int32)), pa.array(many.astype(np.int32))],
-                    names=["edge", "proof", "id", "at", "n"])
-
-    return texts.mapInArrow(run, "edge long, proof int, id long, at int, n int")
+                new = _open_paths(find_words(*buffer(piece.column(0)), SPACED), held.value, size)
+                new[2] = ids[new[2] + done]
+                found.append(new)
+                done += piece.num_rows
+            edge, proof, id_, at, many = (np.concatenate(x) for x in zip(*found, strict=True))
+            order = np.lexsort((at, id_, proof, edge))
+            new = np.concatenate(([True], (np.diff(edge[order]) != 0) | (np.diff(proof[order]) != 0)))[: len(order)]
+            first = np.empty_like(order)
+            first[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+            again = np.flatnonzero((id_ > id_[first]) | (at > at[first]))
+            # Repeats that follow each other in a document and have one source are one passage.
+            source, end = id_[first[again]], at[again] + many[again]
+            start = np.concatenate(([True], (np.diff(id_[again]) != 0) | (np.diff(source) != 0) | (at[again][1:] != end[:-1])))[: len(again)]
+            last = np.concatenate((start[1:], [True]))[: len(again)]
+            own, lead = order[new], again[start]
+            columns = ((edge[own], mix(id_[lead].view(np.uint64)).view(np.int64)), (proof[own], at[lead].astype(np.int32)), (id_[own], id_[lead]),
+                       (at[own].astype(np.int32), at[lead].astype(np.int32)), ((at + many)[own].astype(np.int32), end[last].astype(np.int32)))
+            known = pa.array(np.concatenate((id_[own], source[start])), mask=np.arange(len(own) + len(lead)) < len(own))
+            yield pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(c)) for c in columns), known], names=["edge", "proof", "id", "at", "end", "known"])
+
+    return texts.mapInArrow(run, "edge long, proof int, id long, at int, end int, known long")
 
 
 def repeated_passages(documents: DataFrame, size: int = 20, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Passages that also occur earlier: ``id``, ``start``, ``end`` (in words), ``source_id``, ``source_start``.
+    """Passages that also occur earlier: ``id``, ``start`` and ``end`` in words, and ``source_id``, where the first was found.
 
     A window of ``size`` words repeats if the same words also start earlier, in a
     document of smaller key or before it in the same one. The passages of a document
@@ -133,16 +155,9 @@ def repeated_passages(documents: DataFrame, size: int = 20, text: str = "text",
     """
     texts = documents.select(F.col(text).alias("t"), F.col(key).cast("long").alias("id")).where("t is not null and id is not null")
     held = documents.sparkSession.sparkContext.broadcast(_bit_filters(_count_paths(texts.select("t"), size)))
-    edges = store(_edges(texts, held, size), "edges")
-    first = edges.groupBy("edge", "proof").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
-    again = edges.join(first, ["edge", "proof"]).where("id > first.id or at > first.at")
-    # Along a passage, the place in the document and that in the source keep their distance.
-    passages = again.groupBy("id", F.col("first.id").alias("source_id"), (F.col("at") - F.col("first.at")).alias("shift")).agg(
-        F.array_sort(F.collect_set(F.struct("at", (F.col("at") + F.col("n")).alias("end")))).alias("p"))
-    starts = F.filter("p", lambda x, i: (i == 0) | (F.get("p", i - 1)["end"] != x["at"]))
-    ends = F.filter("p", lambda x, i: F.coalesce(F.get("p", i + 1)["at"] != x["end"], F.lit(True)))
-    return passages.select("id", "source_id", "shift", F.explode(F.arrays_zip(starts.alias("s"), ends.alias("e"))).alias("p")).select(
-        "id", F.col("p.s.at").alias("start"), (F.col("p.e.end") + (size - 1)).alias("end"), "source_id", (F.col("p.s.at") - F.col("shift")).alias("source_start"))
+    first = F.coalesce("known", F.min("id").over(Window.partitionBy("edge", "proof")))
+    again = _edges(texts, held, size).withColumn("source_id", first).where("known is not null or id > source_id")
+    return again.select("id", F.col("at").alias("start"), (F.col("end") + (size - 1)).alias("end"), "source_id")
 
 
 def _without(texts: pa.Array, spans: pa.Array) -> list[pa.Array]:
