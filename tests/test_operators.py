@@ -72,15 +72,17 @@ def test_describe_quartiles(spark):
     assert abs(r["std"] - 4.0825) < 1e-4
 
 
-@pytest.mark.parametrize("limit", [0, 10**6])
-def test_exact_quantiles_match_pandas(spark, limit):
+@pytest.mark.parametrize("partitions", ["1", "3", "40"])
+def test_exact_quantiles_match_pandas(spark, partitions):
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
     values = [float((i * 37) % 101) for i in range(500)] + [5.0] * 300 + [None] * 7
     df = spark.createDataFrame([(v, None if v is None else -v) for v in values], "a double, b double")
-    got = {(r["column_name"], r["p"]): r["quantile"] for r in exact_quantiles(df, ["a", "b"], [0.1, 0.25, 0.5, 0.9], buckets=8, single_buffer_limit=limit).collect()}
+    got = {(r["column_name"], r["p"]): r["quantile"] for r in exact_quantiles(df, ["a", "b"], [0.1, 0.25, 0.5, 0.9]).collect()}
     s = pd.Series([v for v in values if v is not None])
     for p in (0.1, 0.25, 0.5, 0.9):
         assert got[("a", p)] == pytest.approx(s.quantile(p))
         assert got[("b", p)] == pytest.approx((-s).quantile(p))
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
 def test_top_values_ties_by_value(spark):

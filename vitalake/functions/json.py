@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _JSON_OBJECT_START = r"^[ \t\n\r]*\{"
+_END = "end of document"
 
 
 def _col(c: str | Column) -> Column:
@@ -31,14 +32,22 @@ def parse_json_column(c: str | Column, on_error: str = "null") -> Column:
 
 def is_json_object(text: str | Column) -> Column:
     """True when the text is one valid JSON object (white space allowed around tokens)."""
-    t = _col(text)
-    return F.try_parse_json(t).isNotNull() & t.rlike(_JSON_OBJECT_START)
+    return object_variant(text).isNotNull()
 
 
 def object_variant(text: str | Column) -> Column:
-    """The parsed variant when the text is a JSON object, else null."""
+    """The parsed variant when the text is one JSON object, else null; the last of repeated keys counts.
+
+    The parser ignores what follows a document. So the text is parsed as the first of two
+    elements of an array: anything after the object breaks the array or moves its end.
+    """
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     t = _col(text)
-    return F.when(t.rlike(_JSON_OBJECT_START), F.try_parse_json(t))
+    framed = F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{_END}"]')))
+    single = (F.try_variant_get(framed, "$[1]", "string") == _END) & F.try_variant_get(framed, "$[2]", "variant").isNull()
+    return F.when(t.rlike(_JSON_OBJECT_START) & single, F.try_variant_get(framed, "$[0]", "variant"))
 
 
 def json_value(v: Column, path: str) -> Column:
@@ -46,9 +55,16 @@ def json_value(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
-def json_string(v: Column, path: str) -> Column:
-    """A JSON string exactly as written; other JSON values as compact JSON text; JSON null is null."""
-    return F.try_variant_get(v, path, "string")
+def json_string(v: Column, path: str, text: Column | None = None) -> Column:
+    """A JSON string exactly as written; other JSON values as compact JSON text; JSON null is null.
+
+    A variant sorts the keys of objects. With the ``text`` it was parsed from, they keep their order.
+    """
+    plain = F.try_variant_get(v, path, "string")
+    if text is None:
+        return plain
+    is_text = F.schema_of_variant(json_value(v, path)) == "STRING"
+    return F.when(is_text | plain.isNull(), plain).otherwise(F.coalesce(F.get_json_object(text, path), plain))
 
 
 def json_boolean(v: Column, path: str) -> Column:
@@ -74,7 +90,9 @@ class JsonField:
     path: str
     kind: str = "string"
 
-    def read(self, v: Column) -> Column:
+    def read(self, v: Column, text: Column | None = None) -> Column:
+        if self.kind == "string":
+            return json_string(v, self.path, text).alias(self.name)
         if self.kind in _READERS:
             return _READERS[self.kind](v, self.path).alias(self.name)
         return F.try_variant_get(v, self.path, self.kind).alias(self.name)
@@ -89,8 +107,8 @@ def flatten_json(df, column: str, fields: Sequence[JsonField], drop: bool = True
     """
     v = object_variant(column)
     keep = [c for c in df.columns if not (drop and c == column)]
-    parsed = df.select(*keep, v.alias("__doc"))
-    out = parsed.select(*keep, *[f.read(F.col("__doc")) for f in fields])
+    parsed = df.select(*keep, v.alias("__doc"), F.col(column).alias("__text"))
+    out = parsed.select(*keep, *[f.read(F.col("__doc"), F.col("__text")) for f in fields])
     return out
 
 

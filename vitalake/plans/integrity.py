@@ -26,7 +26,7 @@ from vitalake.operators.checks import (
 )
 from vitalake.operators.profile import key_uniqueness
 from vitalake.operators.relational import union_all
-from vitalake.session import checkpoint_dir
+from vitalake.session import store
 from vitalake.sources.tables import CLAIM_COLUMNS, TABLE_KEYS
 
 
@@ -83,11 +83,10 @@ def integrity_report(
 ) -> DataFrame:
     """Orphans and unreferenced parents for every relationship, one row each.
 
-    The bridge serves two relationships, so it is checkpointed once rather
+    The bridge serves two relationships, so it is stored once rather
     than exploded from the JSON notes twice.
     """
-    checkpoint_dir(bridge.sparkSession)
-    bridge = bridge.checkpoint(eager=True)
+    bridge = store(bridge, "bridge")
     relations = [
         ("policy_terms", "certificate_number", terms, "certificate_number", "certificates", "id", certificates, "id"),
         ("consultations", "certificate_number", consultations, "certificate_number", "certificates", "id", certificates, "id"),

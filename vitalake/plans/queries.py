@@ -31,15 +31,15 @@ def _bridge(spark: SparkSession, lake: str) -> DataFrame:
     return co.consultation_diagnoses(_t(spark, lake, "consultations"))
 
 
-def _zone(spark: SparkSession) -> str:
-    return f"{session.lake_dir(spark)}/preprocessed"
+def _zone(spark: SparkSession, lake: str) -> str:
+    return f"{session.lake_dir(spark, lake)}/preprocessed"
 
 
 # Claims
 
 
 def clean_claims(spark, lake):
-    return st.write_clean_claims(_t(spark, lake, "claims"), _zone(spark))
+    return st.write_clean_claims(_t(spark, lake, "claims"), _zone(spark, lake))
 
 
 def claim_parse_failures(spark, lake):
@@ -70,15 +70,16 @@ def claim_code_name_pairs(spark, lake):
 
 
 def flatten_consultations(spark, lake):
-    return st.write_flat_consultations(_t(spark, lake, "consultations"), _zone(spark))
+    return st.write_flat_consultations(_t(spark, lake, "consultations"), _zone(spark, lake))
 
 
 def consultation_diagnoses(spark, lake):
-    return st.write_consultation_diagnoses(_t(spark, lake, "consultations"), _zone(spark))
+    st.write_flat_consultations(_t(spark, lake, "consultations"), _zone(spark, lake))
+    return st.write_consultation_diagnoses(_t(spark, lake, "consultations"), _zone(spark, lake))
 
 
 def preprocess_consultations(spark, lake):
-    return st.preprocess_consultations(_t(spark, lake, "consultations"), _zone(spark))
+    return st.preprocess_consultations(_t(spark, lake, "consultations"), _zone(spark, lake))
 
 
 def closure_parse_failures(spark, lake):
@@ -246,21 +247,23 @@ def profile_all_tables(spark, lake):
 
 
 def icd_catalog(spark, lake):
-    catalog, _report = st.write_icd_catalog(_t(spark, lake, "icd_catalog"), _t(spark, lake, "pathologies"), _zone(spark))
+    catalog, _report = st.write_icd_catalog(_t(spark, lake, "icd_catalog"), _t(spark, lake, "pathologies"), _zone(spark, lake))
     return catalog
 
 
 def icd_catalog_report(spark, lake):
-    _catalog, report = st.write_icd_catalog(_t(spark, lake, "icd_catalog"), _t(spark, lake, "pathologies"), _zone(spark))
+    report = st.read_icd_report(spark, _zone(spark, lake))
+    if report is None:
+        _catalog, report = st.write_icd_catalog(_t(spark, lake, "icd_catalog"), _t(spark, lake, "pathologies"), _zone(spark, lake))
     return report
 
 
 def icd_pathology_crosswalk(spark, lake):
-    return st.write_crosswalk(_t(spark, lake, "claims"), _t(spark, lake, "pathologies"), _zone(spark))
+    return st.write_crosswalk(_t(spark, lake, "claims"), _t(spark, lake, "pathologies"), _zone(spark, lake))
 
 
 def icd_pathology_crosswalk_ratcliff(spark, lake):
-    return st.write_crosswalk(_t(spark, lake, "claims"), _t(spark, lake, "pathologies"), _zone(spark), method="ratcliff")
+    return st.write_crosswalk(_t(spark, lake, "claims"), _t(spark, lake, "pathologies"), _zone(spark, lake), method="ratcliff")
 
 
 def icd_catalog_pathology_match(spark, lake):
@@ -271,21 +274,21 @@ def icd_catalog_pathology_match(spark, lake):
 
 
 def claims_csv_roundtrip(spark, lake):
-    return st.claims_csv_roundtrip(_t(spark, lake, "claims"), f"{session.lake_dir(spark)}/export/claims_csv")
+    return st.claims_csv_roundtrip(_t(spark, lake, "claims"), f"{session.lake_dir(spark, lake)}/export/claims_csv")
 
 
 def consultations_csv_roundtrip(spark, lake):
     return st.consultations_csv_roundtrip(
-        _t(spark, lake, "consultations"), f"{session.lake_dir(spark)}/export/consultations_csv"
+        _t(spark, lake, "consultations"), f"{session.lake_dir(spark, lake)}/export/consultations_csv"
     )
 
 
 def flat_consultations_table(spark, lake):
     return st.flat_consultations_table(
-        _t(spark, lake, "consultations"), location=f"{session.lake_dir(spark)}/warehouse"
+        _t(spark, lake, "consultations"), location=f"{session.lake_dir(spark, lake)}/warehouse"
     )
 
 
 def seed_bronze_tables(spark, lake):
     tables = {name: _t(spark, lake, name) for name in ("certificates", "claims", "pathologies", "policy_terms", "consultations")}
-    return st.seed_bronze_tables(tables, location=f"{session.lake_dir(spark)}/warehouse/bronze.db")
+    return st.seed_bronze_tables(tables, location=f"{session.lake_dir(spark, lake)}/warehouse/bronze.db")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,9 +65,17 @@ def write_clean_claims(claims: DataFrame, zone_dir: str) -> DataFrame:
 
 
 def write_icd_catalog(raw_icd: DataFrame, pathologies: DataFrame, zone_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The ICD catalog to ``<zone>/cat_cie_10``; returns it with the size report."""
+    """The ICD catalog to ``<zone>/cat_cie_10`` and its size report beside it; returns both."""
     catalog = write_dataset(icd_catalog(raw_icd.select("CATALOG_KEY", "NOMBRE")), f"{zone_dir}/cat_cie_10")
-    return catalog, catalog_size_report(catalog, pathologies)
+    return catalog, write_dataset(catalog_size_report(catalog, pathologies), f"{zone_dir}/cat_cie_10_report")
+
+
+def read_icd_report(spark: SparkSession, zone_dir: str) -> DataFrame | None:
+    """The size report written with the ICD catalog, or None if it was not built yet."""
+    try:
+        return spark.read.parquet(f"{zone_dir}/cat_cie_10_report")
+    except AnalysisException:
+        return None
 
 
 def write_crosswalk(claims: DataFrame, pathologies: DataFrame, zone_dir: str, method: str = "indel") -> DataFrame:

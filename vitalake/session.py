@@ -6,6 +6,7 @@ import atexit
 import os
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,21 +37,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
-def lake_dir(spark: SparkSession) -> str:
-    """Return the root folder for the lake zones written by the jobs.
+def lake_dir(spark: SparkSession, source: str) -> str:
+    """Return the folder for what the jobs write from the raw tables in folder ``source``.
 
-    ``spark.vitalake.lake.dir`` wins when set; otherwise a ``lake`` folder
-    beside the session's checkpoint folder is used.
+    It lies in ``spark.vitalake.lake.dir`` when set, else in a ``lake`` folder in
+    ``spark.checkpoint.dir``, so a later session finds and replaces the same output. Each
+    source folder has a folder of its own.
     """
-    configured = spark.conf.get(LAKE_DIR_CONF, None)
-    if configured:
-        return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/lake"
-
-
-def zone_path(spark: SparkSession, zone: str, name: str) -> str:
-    """Path of dataset ``name`` in lake zone ``zone`` (``raw``, ``preprocessed``...)."""
-    return f"{lake_dir(spark)}/{zone}/{name}"
+    root = spark.conf.get(LAKE_DIR_CONF, None)
+    if not root:
+        root = (spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)).rstrip("/") + "/lake"
+    source = source.rstrip("/")
+    return f"{root.rstrip('/')}/{os.path.basename(source)}-{zlib.crc32(source.encode()):08x}"
 
 
 def unique_path(spark: SparkSession, prefix: str) -> str:
@@ -58,10 +56,6 @@ def unique_path(spark: SparkSession, prefix: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
-def join_path(base: str, *parts: str) -> str:
-    return os.path.join(base, *parts) if "://" not in base else "/".join([base.rstrip("/"), *parts])
-
-
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared checkpoint folder and return the written table.
 
