@@ -15,7 +15,7 @@ from vitalake.sources.tables import read_table
 
 #: Documents that models may learn from, by their key.
 TRAINING = "pmod(crc32(cast(doc_id as string)), 4) != 2"
-_HELD_OUT = ~F.expr(TRAINING)
+_HELD_OUT = f"not ({TRAINING}) as held_out"
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +42,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from the labelled ones."""
     scores = quality.score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), training=TRAINING, threshold=0.7)
-    return scores.select("doc_id", _HELD_OUT.alias("held_out"), "score", "predicted")
+    return scores.select("doc_id", F.expr(_HELD_OUT), "score", "predicted")
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +60,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from those of known language."""
     documents = read_table(spark, folder, "documents")
     found = language.identify_languages(documents, language.fit_languages(documents.where(TRAINING)), keep=["doc_id"])
-    return found.select("doc_id", _HELD_OUT.alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", F.expr(_HELD_OUT), "lang_pred", "score")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
