@@ -3,7 +3,6 @@ import tempfile
 
 from tests.conftest import rows_of
 from vitalake.plans import queries as q
-from vitalake.plans import storage
 from vitalake.plans.storage import claims_csv_roundtrip, consultations_csv_roundtrip, seed_bronze_tables
 from vitalake.sources.tables import read_table
 
@@ -52,11 +51,15 @@ def test_flat_table_twice_keeps_one_copy(spark, sf01):
     assert a == b == read_table(spark, sf01, "consultations").count()
 
 
-def test_model_chain_reports_one_failure(spark):
-    loc = tempfile.mkdtemp(prefix="models-")
-    results = {(r["model"], r["test"]): r["passed"] for r in storage.tested_model_chain(spark, location=loc).collect()}
-    assert sorted(k for k, passed in results.items() if not passed) == [("models.my_first_model", "not_null")]
-    assert len(results) == 4
+def test_refresh_stores_what_single_jobs_return(spark, data_root):
+    lake = os.path.join(data_root, "odd")
+    first = {r["dataset"]: r["rows"] for r in q.refresh_lake(spark, lake).collect()}
+    assert first == {r["dataset"]: r["rows"] for r in q.refresh_lake(spark, lake).collect()}
+    single = {f"bronze.{n}": read_table(spark, lake, n) for n in ("certificates", "claims", "pathologies", "policy_terms")}
+    for job in (q.consultation_diagnoses, q.clean_claims, q.icd_catalog, q.icd_pathology_crosswalk):
+        single[job.__name__] = job(spark, lake)
+    single["consultations_flat"] = q.flatten_consultations(spark, lake)
+    assert first == {name: df.count() for name, df in single.items()}
 
 
 def test_preprocess_rerun_is_stable(spark, sf01):

@@ -8,7 +8,7 @@ is reduced map-side and never lands whole in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -116,3 +116,21 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
     """Rows whose column is null; the test passes when empty."""
     return df.where(F.col(column).isNull())
+
+
+def check_values(df: DataFrame, allowed: Mapping[str, Sequence[str]]) -> DataFrame:
+    """For each column with a list of allowed texts, the rows on it, off it and null, and the distinct texts off it.
+
+    Rows are counted per text first, so a common text is one row by the time they are judged.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in allowed])
+    counts = df.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    sums, rows = [], []
+    for i, (column, values) in enumerate(allowed.items()):
+        own = F.col("column_name") == column
+        inside = F.col("value").isin(list(values))
+        sums += [F.sum(F.when(own & inside, F.col("n"))).alias(f"in{i}"), F.sum(F.when(own & ~inside, F.col("n"))).alias(f"out{i}"),
+                 F.sum(F.when(own & F.col("value").isNull(), F.col("n"))).alias(f"null{i}"), F.count_if(own & ~inside).alias(f"texts{i}")]
+        found = {"allowed": f"in{i}", "violations": f"out{i}", "nulls": f"null{i}", "violating_values": f"texts{i}"}
+        rows.append(F.struct(F.lit(column).alias("column_name"), *[F.coalesce(v, F.lit(0)).cast("long").alias(k) for k, v in found.items()]))
+    return counts.agg(*sums).select(F.inline(F.array(*rows)))

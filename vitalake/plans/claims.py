@@ -8,7 +8,7 @@ All cleaning is one projection; nothing here shuffles except the summaries.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalake.functions.parse import (
@@ -158,8 +158,6 @@ def claim_code_name_pairs(claims: DataFrame) -> DataFrame:
     Pairs are aggregated first (map-side), so a code holding many claims is
     one small group by the time names per code are counted.
     """
-    from pyspark.sql import Window
-
     pairs = claims.groupBy("CIE10", "DIAGNOSIS").agg(F.count(F.lit(1)).alias("claims"))
     per_code = Window.partitionBy("CIE10")
     return pairs.select(
@@ -168,3 +166,21 @@ def claim_code_name_pairs(claims: DataFrame) -> DataFrame:
         F.col("claims").cast("long"),
         F.count(F.lit(1)).over(per_code).cast("long").alias("names_for_code"),
     )
+
+
+def claims_development(claims: DataFrame) -> DataFrame:
+    """Amounts paid by month of occurrence and months until they were booked, single and cumulative.
+
+    Movements repeated whole pay once. Those without a valid day of occurrence or
+    accounting month are left out. ``lag`` is negative for what was booked earlier.
+    """
+    text = as_text(claims).distinct()
+    booked = F.trim("CVE_MES")
+    booked = F.when(booked.rlike("^[0-9]{6}$"), F.try_to_date(F.concat(booked, F.lit("01")), "yyyyMMdd"))
+    months = lambda day: F.year(day) * 12 + F.month(day)
+    rows = text.select("SINIESTRO", parsed_claim_column("FECHA_OCURRIDO").alias("day"), booked.alias("booked"), parsed_claim_column("PAGOS").alias("paid"))
+    cells = rows.dropna(subset=["day", "booked"]).groupBy(
+        (F.year("day") * 100 + F.month("day")).cast("int").alias("occurrence_month"), (months("booked") - months("day")).cast("int").alias("lag")
+    ).agg(F.count_distinct("SINIESTRO").alias("claims"), F.coalesce(F.sum("paid"), F.lit(0)).cast("decimal(28,2)").alias("paid"))
+    upto = F.sum("paid").over(Window.partitionBy("occurrence_month").orderBy("lag"))
+    return cells.withColumn("cumulative_paid", upto.cast("decimal(28,2)"))

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from vitalake.functions.json import JsonField, explode_json_objects, flatten_json, is_json_object
 from vitalake.operators.checks import orphan_rows
+from vitalake.operators.timeline import number_rows
 
 CONSULTATION_SCHEMA = T.StructType(
     [
@@ -102,20 +103,10 @@ def pathology_diagnosis_frequency(bridge: DataFrame, pathologies: DataFrame, k:
 
 
 def specialty_counts(consultations: DataFrame) -> DataFrame:
-    """Rows per non-null specialty text, with its rank by count (ties by text).
-
-    The ranking window runs over one row per distinct specialty, a small
-    categorical domain, after the counts are reduced map-side.
-    """
-    counts = (
-        consultations.where(F.col("specialty").isNotNull())
-        .groupBy("specialty")
-        .agg(F.count(F.lit(1)).alias("consultations"))
-    )
-    w = Window.orderBy(F.desc("consultations"), F.asc("specialty"))
-    return counts.select(
-        "specialty", F.col("consultations").cast("long"), F.row_number().over(w).cast("int").alias("rank")
-    )
+    """Rows per non-null specialty text, with its rank by count (ties by text)."""
+    counts = consultations.where(F.col("specialty").isNotNull()).groupBy("specialty").agg(F.count(F.lit(1)).alias("consultations"))
+    ranked = number_rows(counts, [F.desc("consultations"), F.asc("specialty")])
+    return ranked.select("specialty", F.col("consultations").cast("long"), F.col("rank").cast("int"))
 
 
 def consultations_without_diagnoses(consultations: DataFrame, bridge: DataFrame) -> DataFrame:

@@ -232,7 +232,67 @@ SELECT * FROM t WHERE fecha_fin_periodo < fecha_inicio_vigencia
 
 ICD_CATALOG = "SELECT DISTINCT CATALOG_KEY AS cie_code, NOMBRE AS cie_name FROM icd_catalog"
 
+CLAIMS_DEVELOPMENT = f"""
+WITH raw AS (SELECT DISTINCT * FROM claims),
+moves AS (
+  SELECT SINIESTRO, {dayfirst_sql("FECHA_OCURRIDO")} AS day, coalesce({amount_sql("PAGOS")}, 0) AS paid,
+    CASE WHEN regexp_full_match(trim(CVE_MES, ' '), '[0-9]{{4}}(0[1-9]|1[0-2])') THEN CAST(trim(CVE_MES, ' ') AS INTEGER) END AS booked
+  FROM raw),
+cells AS (
+  SELECT CAST(year(day) * 100 + month(day) AS INTEGER) AS occurrence_month,
+    CAST((booked // 100 - year(day)) * 12 + booked % 100 - month(day) AS INTEGER) AS lag,
+    count(DISTINCT SINIESTRO) AS claims, sum(paid) AS paid
+  FROM moves WHERE day IS NOT NULL AND booked IS NOT NULL GROUP BY ALL)
+SELECT *, sum(paid) OVER (PARTITION BY occurrence_month ORDER BY lag) AS cumulative_paid FROM cells
+"""
+
+CLAIMS_COVERAGE = f"""
+WITH c AS (SELECT row_number() OVER () AS n, * FROM ({CLEAN_CLAIMS})),
+terms AS (
+  SELECT id, certificate_number, {iso_sql("fecha_inicio_vigencia")} AS first_day,
+    CASE WHEN fecha_fin_periodo IS NULL THEN DATE '9999-12-31' ELSE {iso_sql("fecha_fin_periodo")} END AS last_day
+  FROM policy_terms)
+SELECT any_value(SINIESTRO) AS SINIESTRO, any_value(NumCertificado) AS NumCertificado, any_value(FECHA_OCURRIDO) AS FECHA_OCURRIDO,
+  count(DISTINCT terms.id) AS covering_terms,
+  CASE WHEN any_value(FECHA_OCURRIDO) IS NULL THEN 'no_date' WHEN count(p.id) = 0 THEN 'no_person'
+       WHEN count(terms.id) > 0 THEN 'covered' ELSE 'not_covered' END AS coverage
+FROM c LEFT JOIN certificates p ON p.numero_certificado = c.NumCertificado
+LEFT JOIN terms ON terms.certificate_number = p.id AND FECHA_OCURRIDO BETWEEN first_day AND last_day
+GROUP BY n
+"""
+
+CLAIMS_MODEL_TESTS = f"""
+WITH c AS ({CLEAN_CLAIMS}),
+m AS (SELECT 'clean_claims' AS model, * FROM c UNION ALL SELECT 'accident_claims', * FROM c WHERE CAUSA = 'ACCIDENTE'),
+models AS (SELECT unnest(['clean_claims', 'accident_claims']) AS model),
+t AS (
+  SELECT model, 'SINIESTRO' AS column_name, 'unique' AS test,
+    (SELECT count(*) FROM (SELECT SINIESTRO FROM m WHERE m.model = models.model AND SINIESTRO IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS failures FROM models
+  UNION ALL SELECT model, 'SINIESTRO', 'not_null', (SELECT count(*) FROM m WHERE m.model = models.model AND SINIESTRO IS NULL) FROM models
+  UNION ALL SELECT model, 'NumCertificado', 'not_null', (SELECT count(*) FROM m WHERE m.model = models.model AND NumCertificado IS NULL) FROM models)
+SELECT model, column_name, test, (SELECT count(*) FROM m WHERE m.model = t.model) AS rows, failures, failures = 0 AS passed FROM t
+"""
+
+
+def value_check_sql(table: str, column: str, allowed: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) FILTER ({column} IN ({allowed})) AS allowed, "
+        f"count(*) FILTER ({column} NOT IN ({allowed})) AS violations, count(*) FILTER ({column} IS NULL) AS nulls, "
+        f"count(DISTINCT {column}) FILTER ({column} NOT IN ({allowed})) AS violating_values FROM {table}"
+    )
+
+
+PROFILE_VALUE_CHECKS = "\nUNION ALL\n".join((
+    value_check_sql("certificates", "sexo", "'M', 'F'"),
+    value_check_sql("claims", "CAUSA", "'ENFERMEDAD', 'ACCIDENTE'"),
+    value_check_sql("claims", "TIPO_PAGO", "'PAGO DIRECTO', 'REEMBOLSO'"),
+))
+
 ORACLE_SQL = {
+    "claims_development": CLAIMS_DEVELOPMENT,
+    "claims_coverage": CLAIMS_COVERAGE,
+    "claims_model_tests": CLAIMS_MODEL_TESTS,
+    "profile_value_checks": PROFILE_VALUE_CHECKS,
     "clean_claims": CLEAN_CLAIMS,
     "claim_parse_failures": CLAIM_PARSE_FAILURES,
     "accounting_month_pairs": ACCOUNTING_MONTH_PAIRS,

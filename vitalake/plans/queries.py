@@ -13,6 +13,7 @@ from vitalake.plans import claims as cl
 from vitalake.plans import consultations as co
 from vitalake.plans import crosswalk as cw
 from vitalake.plans import integrity as ig
+from vitalake.plans import persons as pe
 from vitalake.plans import profiles as pr
 from vitalake.plans import reports as rp
 from vitalake.plans import storage as st
@@ -66,6 +67,29 @@ def claim_code_name_pairs(spark, lake):
     return cl.claim_code_name_pairs(_t(spark, lake, "claims"))
 
 
+def claims_development(spark, lake):
+    return cl.claims_development(_t(spark, lake, "claims"))
+
+
+# Insured persons
+
+
+def claims_coverage(spark, lake):
+    return pe.claims_coverage(_t(spark, lake, "claims"), _t(spark, lake, "certificates"), _t(spark, lake, "policy_terms"))
+
+
+def claims_diagnosed_before(spark, lake):
+    return pe.claims_diagnosed_before(
+        _t(spark, lake, "claims"), _t(spark, lake, "certificates"), _t(spark, lake, "consultations"), _t(spark, lake, "pathologies")
+    )
+
+
+def insured_person_history(spark, lake):
+    return pe.insured_person_history(
+        _t(spark, lake, "certificates"), _t(spark, lake, "policy_terms"), _t(spark, lake, "consultations"), _t(spark, lake, "claims")
+    )
+
+
 # Consultations
 
 
@@ -205,6 +229,10 @@ def date_rule_report(spark, lake):
     return rp.date_rule_report(_t(spark, lake, "policy_terms"), _t(spark, lake, "claims"))
 
 
+def profile_value_checks(spark, lake):
+    return rp.profile_value_checks(_raw(spark, lake))
+
+
 # Profiles
 
 
@@ -292,3 +320,11 @@ def flat_consultations_table(spark, lake):
 def seed_bronze_tables(spark, lake):
     tables = {name: _t(spark, lake, name) for name in ("certificates", "claims", "pathologies", "policy_terms", "consultations")}
     return st.seed_bronze_tables(tables, location=f"{session.lake_dir(spark, lake)}/warehouse/bronze.db")
+
+
+def claims_model_tests(spark, lake):
+    return st.claims_model_tests(_t(spark, lake, "claims"), location=f"{session.lake_dir(spark, lake)}/warehouse")
+
+
+def refresh_lake(spark, lake):
+    return st.refresh_lake(_raw(spark, lake), session.lake_dir(spark, lake))

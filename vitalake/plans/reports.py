@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.functions.parse import parse_iso_date
-from vitalake.operators.checks import DateRule, date_order_violations
+from vitalake.operators.checks import DateRule, check_values, date_order_violations
 from vitalake.operators.profile import (
     approx_distinct_counts,
     column_ranges,
@@ -27,6 +27,12 @@ ISO_DATE_COLUMNS = {
     "consultations": ("fecha_consulta",),
 }
 
+# Values that the coded columns of the raw tables may hold.
+ALLOWED_VALUES = {
+    "certificates": {"sexo": ("M", "F")},
+    "claims": {"CAUSA": ("ENFERMEDAD", "ACCIDENTE"), "TIPO_PAGO": ("PAGO DIRECTO", "REEMBOLSO")},
+}
+
 
 def parse_iso_columns(df: DataFrame, columns) -> DataFrame:
     return df.withColumns({c: parse_iso_date(c, on_error="null") for c in columns})
@@ -94,3 +100,8 @@ def terms_end_before_start(terms: DataFrame) -> DataFrame:
     return parsed.where(TERM_RULES[0].broken()).select(
         "id", "certificate_number", "fecha_inicio_vigencia", "fecha_fin_periodo"
     )
+
+
+def profile_value_checks(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each coded column whose value is allowed, is not, or is null; texts are compared exactly."""
+    return union_all(*[check_values(tables[name], allowed).select(F.lit(name).alias("table_name"), "*") for name, allowed in ALLOWED_VALUES.items()])

@@ -24,7 +24,7 @@ from vitalake.plans.consultations import (
     raw_consultations,
 )
 from vitalake.plans.crosswalk import catalog_size_report, icd_catalog, icd_pathology_crosswalk
-from vitalake.sources.catalog import Seed, ensure_database, inline_relation, load_seeds, materialize, read_named
+from vitalake.sources.catalog import Seed, ensure_database, load_seeds, materialize, read_named
 from vitalake.sources.csv import read_csv, text_schema, write_csv
 from vitalake.sources.jdbc import read_jdbc, write_jdbc
 from vitalake.sources.tables import CLAIM_COLUMNS
@@ -130,33 +130,51 @@ def seed_bronze_tables(tables: Mapping[str, DataFrame], location: str | None = N
     return load_seeds(spark, seeds, database=database, location=location)
 
 
-def tested_model_chain(spark: SparkSession, location: str | None = None, database: str = "models") -> DataFrame:
-    """Two stored models and their data tests.
+def claims_model_tests(claims: DataFrame, location: str | None = None, database: str = "models") -> DataFrame:
+    """Store the cleaned claims and, built from them, the accident claims; test the keys of both.
 
-    The first model holds ids ``1`` and ``NULL``; the second keeps its
-    ``id = 1`` rows. Each model gets a ``unique`` and a ``not_null`` test on
-    ``id``. Returns ``(model, test, failures, passed)``.
+    Returns a row for each model and test: the model's ``rows``, the ``failures`` (repeated
+    values, or rows with null) and whether it ``passed``.
     """
+    spark = claims.sparkSession
     ensure_database(spark, database, f"{location}/{database}.db" if location else None)
-    first_name, second_name = f"{database}.my_first_model", f"{database}.my_second_model"
-    source = inline_relation(spark, "(1), (CAST(NULL AS INT))", ["id"])
-    loc = (lambda t: f"{location}/{database}.db/{t}") if location else (lambda t: None)
-    first = materialize(source, first_name, path=loc("my_first_model"))
-    second = materialize(filter_equals(first, "id", 1), second_name, path=loc("my_second_model"))
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, f"{database}.{name}", path=f"{location}/{database}.db/{name}" if location else None)
+
+    clean = save(clean_claims(claims), "clean_claims")
+    models = {"clean_claims": clean, "accident_claims": save(filter_equals(clean, "CAUSA", "ACCIDENTE"), "accident_claims")}
     results = []
-    for model, df in ((first_name, read_named(spark, first_name)), (second_name, read_named(spark, second_name))):
-        for test, failing in (("unique", check_unique(df, "id")), ("not_null", check_not_null(df, "id"))):
-            results.append(
-                failing.agg(F.count(F.lit(1)).alias("failures")).select(
-                    F.lit(model).alias("model"),
-                    F.lit(test).alias("test"),
-                    F.col("failures").cast("long"),
-                    (F.col("failures") == 0).alias("passed"),
-                )
-            )
+    for model, df in models.items():
+        rows = df.agg(F.count(F.lit(1)).alias("rows"))
+        tests = (("SINIESTRO", "unique", check_unique), ("SINIESTRO", "not_null", check_not_null), ("NumCertificado", "not_null", check_not_null))
+        for column, test, check in tests:
+            failures = check(df, column).agg(F.count(F.lit(1)).alias("failures"))
+            results.append(rows.join(failures).select(F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(test).alias("test"),
+                                                      "rows", "failures", (F.col("failures") == 0).alias("passed")))
     return union_all(*results)
 
 
+def refresh_lake(tables: Mapping[str, DataFrame], lake: str) -> DataFrame:
+    """Rebuild everything that is stored from the raw ``tables`` and report the rows of each dataset.
+
+    Bronze tables go to the warehouse folder of ``lake``, the others to its preprocessed
+    zone, each with its quarantine. All replace earlier output, so a run after one that
+    stopped midway leaves the same lake.
+    """
+    zone = f"{lake}/preprocessed"
+    seeds = seed_bronze_tables(tables, location=f"{lake}/warehouse/bronze.db").select(F.col("table_name").alias("dataset"), "rows")
+    written = {
+        "consultations_flat": write_flat_consultations(tables["consultations"], zone),
+        "consultation_diagnoses": write_consultation_diagnoses(tables["consultations"], zone),
+        "clean_claims": write_clean_claims(tables["claims"], zone),
+        "icd_catalog": write_icd_catalog(tables["icd_catalog"], tables["pathologies"], zone)[0],
+        "icd_pathology_crosswalk": write_crosswalk(tables["claims"], tables["pathologies"], zone),
+    }
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows") for name, df in written.items()]
+    return union_all(seeds, *counts)
+
+
 def warehouse_roundtrip(
     clean: DataFrame,
     url: str,
@@ -183,5 +201,3 @@ def warehouse_roundtrip(
         num_partitions=num_partitions,
     )
     return back.drop("__row").select(*[F.col(f.name).cast(f.dataType) for f in clean.schema.fields])
-
-

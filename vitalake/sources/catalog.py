@@ -105,8 +105,3 @@ def load_seeds(
     for r in reports[1:]:
         out = out.unionByName(r)
     return out
-
-
-def inline_relation(spark: SparkSession, sql_values: str, columns: Sequence[str]) -> DataFrame:
-    """A relation from SQL literals, e.g. ``inline_relation(spark, "(1), (NULL)", ["id"])``."""
-    return spark.sql(f"SELECT * FROM VALUES {sql_values} AS t({', '.join(columns)})")

@@ -44,19 +44,3 @@ RAW_COLUMNS = {
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-
-
-class Lake:
-    """Lazy access to the raw tables under one folder."""
-
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
-        self.base_dir = base_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_TABLES or name in {"customer", "orders", "part", "events"}:
-            return read_table(self.spark, self.base_dir, name)
-        raise AttributeError(name)
-
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name)
