@@ -6,7 +6,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from vitalake.functions.similarity import indel_score, ratcliff_score
+from tests.plain_scores import indel_score, ratcliff_score
 from vitalake.plans import queries as q
 from vitalake.plans.crosswalk import REJECTED_DIAGNOSES
 

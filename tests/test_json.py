@@ -77,8 +77,8 @@ def test_flatten_ignores_partitioning(spark):
 def test_only_one_object_is_valid_and_text_keeps_its_order(spark):
     # Made-up closure notes with what may follow or repeat in a document.
     texts = ['{"patientGoal":"g"} trailing', '{"patientGoal":"g"}{"patientGoal":"h"}', '{"patientGoal":"g"}]', '{"patientGoal":"g"},1', '{"patientGoal":"g"}],[',
-             '{"patientGoal":"first","patientGoal":"last"}', ' {"patientGoal":{"b":1,"a":2}} ', '{"patientGoal":[3,{"z":1,"y":null}]}']
+             '{"patientGoal":"first","patientGoal":"last"}', ' {"patientGoal":{"b":1,"a":2}} ', '{"patientGoal":[3,{"z":1,"y":null}]}', '{"patientGoal":{"b":1},"patientGoal":{"c":2}}', '{"patientGoal":7,"patientGoal":"8"}']
     df = spark.createDataFrame([(i, 1, "2024-01-01", "x", t) for i, t in enumerate(texts)], "id bigint, certificate_number bigint, fecha_consulta string, specialty string, closure string")
     assert sorted(r["id"] for r in closure_parse_failures(df).collect()) == [0, 1, 2, 3, 4]
     goals = {r["id"]: r["patiend_goal"] for r in flatten_consultations(df).collect()}
-    assert goals == {0: None, 1: None, 2: None, 3: None, 4: None, 5: "last", 6: '{"b":1,"a":2}', 7: '[3,{"z":1,"y":null}]'}
+    assert goals == {0: None, 1: None, 2: None, 3: None, 4: None, 5: "last", 6: '{"b":1,"a":2}', 7: '[3,{"z":1,"y":null}]', 8: '{"c":2}', 9: "8"}

@@ -64,7 +64,10 @@ def json_string(v: Column, path: str, text: Column | None = None) -> Column:
     if text is None:
         return plain
     is_text = F.schema_of_variant(json_value(v, path)) == "STRING"
-    return F.when(is_text | plain.isNull(), plain).otherwise(F.coalesce(F.get_json_object(text, path), plain))
+    # Of a repeated key this is the first value, so it counts only if it says the same.
+    kept = F.get_json_object(text, path)
+    same = F.try_variant_get(F.try_parse_json(kept), "$", "string") == plain
+    return F.when(~is_text & plain.isNotNull() & same, kept).otherwise(plain)
 
 
 def json_boolean(v: Column, path: str) -> Column:

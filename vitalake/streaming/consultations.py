@@ -45,21 +45,19 @@ def start_consultation_stream(
     landing_dir: str,
     sink_dir: str,
     checkpoint_location: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1000,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the stream over Parquet files in ``landing_dir``.
 
     With ``available_now`` the query processes what has landed and stops;
-    otherwise it runs every ``processing_time``. Late rows with old visit
+    otherwise it runs every ``processing_time``. A backlog is taken in batches of
+    ``max_files_per_trigger`` files. Late rows with old visit
     dates are processed like any other: there is no watermark, because no
     state is kept and every row is final when it lands.
     """
-    reader = spark.readStream.schema(CONSULTATION_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(landing_dir)
+    stream = spark.readStream.schema(CONSULTATION_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
     writer = stream.writeStream.foreachBatch(_batch_writer(sink_dir)).option("checkpointLocation", checkpoint_location)
     if available_now:
         writer = writer.trigger(availableNow=True)
