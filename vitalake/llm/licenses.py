@@ -103,17 +103,18 @@ def _examples(sample: list[str], rng: np.random.Generator) -> tuple[list[str], n
     return texts, np.array(classes)
 
 
-def fit_licenses(documents: DataFrame, text: str = "text", sample_by: str = "doc_id", paragraph_count: int = 2000) -> LicenseModel:
+def fit_licenses(documents: DataFrame, text: str = "text", sample_by: str = "doc_id", paragraph_count: int = 2000, paragraph_chars: int = 5000) -> LicenseModel:
     """A model from the known notices and about ``paragraph_count`` paragraphs of the corpus.
 
     The paragraphs are drawn by a hash of their text and their document's ``sample_by``,
-    from all documents, so the driver holds a bounded sample. Those that hold a notice
-    are left out of it.
+    from all documents, so the driver holds a bounded sample; to teach the class of
+    everything else, ``paragraph_chars`` of each are enough. Those that hold a notice
+    are left out of it. This bounds what is learned from, not what is scanned.
     """
     rng = np.random.default_rng(11)
     lines = documents.where(F.col(text).isNotNull()).select(F.explode(F.split(text, "\n")).alias("line"), F.col(sample_by).alias("key")).where("line != ''")
     total = documents.agg(F.sum(F.length(text) - F.length(F.replace(F.col(text), F.lit("\n"))) + 1)).first()[0] or 0
-    sample = [] if not total else [r[0] for r in lines.where(F.pmod(F.xxhash64("line", "key"), F.lit(1 << 30)) < (1 << 30) * min(1.0, paragraph_count / total)).select(F.substring("line", 1, 5000)).toLocalIterator()]
+    sample = [] if not total else [r[0] for r in lines.where(F.pmod(F.xxhash64("line", "key"), F.lit(1 << 30)) < (1 << 30) * min(1.0, paragraph_count / total)).select(F.substring("line", 1, paragraph_chars)).toLocalIterator()]
     notices = _text_words([n for own in NOTICES.values() for n in own])
     owners = [f for f, own in NOTICES.items() for _ in own]
     known = [(f, notices.hashes[a:b]) for f, a, b in zip(owners, notices.bounds[:-1], notices.bounds[1:], strict=True)]

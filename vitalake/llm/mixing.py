@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalake.operators.timeline import number_rows
 from vitalake.session import store
 
 BITS = 12
@@ -31,9 +32,9 @@ def set_targets(sources: DataFrame, weights: tuple[float, ...], most: int) -> Da
     are shared out by weight. A source gives ``most`` times its words at most, and what
     it can't give is shared out among the others.
     """
-    order = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), F.pmod(order, F.lit(len(weights))))
-    sources = store(sources.select("*", weight.alias("weight"), (most * F.col("source_size")).cast("double").alias("limit")), "sources")
+    weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), F.pmod(F.col("order") - 1, F.lit(len(weights))).cast("int"))
+    ordered = number_rows(sources, [F.col("source").asc_nulls_last()], "order")
+    sources = store(ordered.select(*sources.columns, weight.alias("weight"), (most * F.col("source_size")).cast("double").alias("limit")), "sources")
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     level, full = 0.0, -1
     while True:
