@@ -3,7 +3,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from vitalake.llm.passages import remove_repeats
+from vitalake.llm.passages import _read_proofs, remove_repeats
 from vitalake.llm.words import LETTERS, SPACED, buffer, find_words
 
 
@@ -44,3 +44,11 @@ def test_random_texts_with_few_words(spark):
     got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(5), size=6).collect()
     want = brute_force(rows, 6)
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_text"]) for r in got} == want
+
+
+def test_proofs_read_the_words_only():
+    data, offsets = buffer(pa.array(["a b\n\tc d", "x a b c", "a bc d"]))
+    words = find_words(data, offsets, SPACED)
+    one, two, other = _read_proofs(data, words, np.array([0, 5, 8]), np.array([3, 8, 11]))
+    assert one == two != other
+    assert len(_read_proofs(data, words, np.array([], int), np.array([], int))) == 0

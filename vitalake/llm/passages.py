@@ -13,11 +13,15 @@ where each edge has one successor wherever it occurs, so a path is compared as a
 3. The second pass makes one edge of a repeated path, and one of each window of a path
    that branches. Of equal edges in one batch of documents only the first goes on; the
    others are repeats already. So an edge that half the corpus has is one row a batch.
-4. Spark brings equal edges together, and all but the first occurrence are repeats.
+4. Spark brings equal edges together, and all but the first occurrence are repeats. The
+   text at the coordinates of an edge is read for this: edges are equal only if a
+   cryptographic digest of their very words agrees too.
 """
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -102,8 +106,16 @@ def _may_hold(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return ((bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1)).astype(bool)
 
 
-def _open_paths(words: Words, bits: tuple[np.ndarray, np.ndarray], size: int) -> list[np.ndarray]:
+def _read_proofs(data: np.ndarray, words: Words, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A cryptographic digest of the text from each word ``start`` to before ``stop``, whatever white space is between the words."""
+    text = data.tobytes()
+    places = zip(words.starts[start].tolist(), words.ends[stop - 1].tolist(), strict=True)
+    return np.frombuffer(b"".join(blake2b(b" ".join(text[a:b].split()), digest_size=8).digest() for a, b in places), np.int64)
+
+
+def _open_paths(data: np.ndarray, offsets: np.ndarray, bits: tuple[np.ndarray, np.ndarray], size: int) -> list[np.ndarray]:
     """Digest, proof, text, place in the text and number of windows of each path that may repeat, or of its windows if it may branch."""
+    words = find_words(data, offsets, SPACED)
     anchors = _window_anchors(words, size)
     at, many = _paths(words, anchors)
     keep = _may_hold(bits[0], anchors[at])
@@ -113,7 +125,7 @@ def _open_paths(words: Words, bits: tuple[np.ndarray, np.ndarray], size: int) ->
     at = np.repeat(at - np.cumsum(each) + each, each) + np.arange(each.sum())
     many = np.repeat(np.where(branches, 1, many), each)
     text, end = words.text_of()[at], at + many + size - 1
-    return [words.spans(at, end).view(np.int64), (words.spans(at, end, 1) >> np.uint64(32)).astype(np.uint32).view(np.int32), text, at - words.bounds[text], many]
+    return [words.spans(at, end).view(np.int64), _read_proofs(data, words, at, end), text, at - words.bounds[text], many]
 
 
 def _edges(texts: DataFrame, held, size: int) -> DataFrame:
@@ -123,7 +135,7 @@ def _edges(texts: DataFrame, held, size: int) -> DataFrame:
             found, ids = [], batch.column(1).to_numpy()
             done = 0
             for piece in slices(batch, 0):
-                new = _open_paths(find_words(*buffer(piece.column(0)), SPACED), held.value, size)
+                new = _open_paths(*buffer(piece.column(0)), held.value, size)
                 new[2] = ids[new[2] + done]
                 found.append(new)
                 done += piece.num_rows
@@ -138,12 +150,12 @@ def _edges(texts: DataFrame, held, size: int) -> DataFrame:
             start = np.concatenate(([True], (np.diff(id_[again]) != 0) | (np.diff(source) != 0) | (at[again][1:] != end[:-1])))[: len(again)]
             last = np.concatenate((start[1:], [True]))[: len(again)]
             own, lead = order[new], again[start]
-            columns = ((edge[own], mix(id_[lead].view(np.uint64)).view(np.int64)), (proof[own], at[lead].astype(np.int32)), (id_[own], id_[lead]),
+            columns = ((edge[own], mix(id_[lead].view(np.uint64)).view(np.int64)), (proof[own], at[lead]), (id_[own], id_[lead]),
                        (at[own].astype(np.int32), at[lead].astype(np.int32)), ((at + many)[own].astype(np.int32), end[last].astype(np.int32)))
             known = pa.array(np.concatenate((id_[own], source[start])), mask=np.arange(len(own) + len(lead)) < len(own))
             yield pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(c)) for c in columns), known], names=["edge", "proof", "id", "at", "end", "known"])
 
-    return texts.mapInArrow(run, "edge long, proof int, id long, at int, end int, known long")
+    return texts.mapInArrow(run, "edge long, proof long, id long, at int, end int, known long")
 
 
 def repeated_passages(documents: DataFrame, size: int = 20, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -151,7 +163,7 @@ def repeated_passages(documents: DataFrame, size: int = 20, text: str = "text",
 
     A window of ``size`` words repeats if the same words also start earlier, in a
     document of smaller key or before it in the same one. The passages of a document
-    may overlap. Windows are equal if 96 bits of digests are.
+    may overlap. Windows are equal if 128 bits of two digests are, one of them cryptographic.
     """
     texts = documents.select(F.col(text).alias("t"), F.col(key).cast("long").alias("id")).where("t is not null and id is not null")
     held = documents.sparkSession.sparkContext.broadcast(_bit_filters(_count_paths(texts.select("t"), size)))
