@@ -15,17 +15,16 @@ where each edge has one successor wherever it occurs, so a path is compared as a
    others are repeats already. So an edge that half the corpus has is one row a batch.
 4. Spark brings equal edges together, and all but the first occurrence are repeats. The
    text at the coordinates of an edge is read for this: edges are equal only if a
-   cryptographic digest of their very words agrees too.
+   second digest, of their very words, agrees too.
 """
 
 from __future__ import annotations
 
-from hashlib import blake2b
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest
 
 from vitalake.llm.words import SPACED, Words, buffer, find_words, map_texts, mix, slices, windows
 from vitalake.session import discard, store
@@ -107,10 +106,12 @@ def _may_hold(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
 
 
 def _read_proofs(data: np.ndarray, words: Words, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-    """A cryptographic digest of the text from each word ``start`` to before ``stop``, whatever white space is between the words."""
-    text = data.tobytes()
-    places = zip(words.starts[start].tolist(), words.ends[stop - 1].tolist(), strict=True)
-    return np.frombuffer(b"".join(blake2b(b" ".join(text[a:b].split()), digest_size=8).digest() for a, b in places), np.int64)
+    """A digest of the text from each word ``start`` to before ``stop``, whatever white space is between the words."""
+    sizes = words.ends - words.starts
+    place = np.concatenate(([0], np.cumsum(sizes + 1)))
+    text = np.insert(data[SPACED.inside[data]], np.cumsum(sizes), ord(" ")).tobytes()
+    runs = map(slice, place[start].tolist(), (place[stop] - 1).tolist())
+    return np.frombuffer(b"".join(map(xxh3_64_digest, map(text.__getitem__, runs))), np.int64)
 
 
 def _open_paths(data: np.ndarray, offsets: np.ndarray, bits: tuple[np.ndarray, np.ndarray], size: int) -> list[np.ndarray]:
@@ -163,7 +164,7 @@ def repeated_passages(documents: DataFrame, size: int = 20, text: str = "text",
 
     A window of ``size`` words repeats if the same words also start earlier, in a
     document of smaller key or before it in the same one. The passages of a document
-    may overlap. Windows are equal if 128 bits of two digests are, one of them cryptographic.
+    may overlap. Windows are equal if both digests are, 128 bits in all.
     """
     texts = documents.select(F.col(text).alias("t"), F.col(key).cast("long").alias("id")).where("t is not null and id is not null")
     held = documents.sparkSession.sparkContext.broadcast(_bit_filters(_count_paths(texts.select("t"), size)))
