@@ -59,16 +59,16 @@ def plan_mixture(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most:
         rest = BITS * (LEVELS - level)
         edge = plan.select(F.col("source").alias("of"), "need", "prefix")
         inside = sizes.join(edge, sizes["source"].eqNullSafe(edge["of"])).where(F.shiftright("draw", rest + BITS) == F.col("prefix"))
-        buckets = inside.groupBy("of", "need", F.shiftright("draw", rest).alias("bucket")).agg(F.sum("size").alias("words"), F.count_distinct("draw").alias("draws"))
+        buckets = inside.groupBy("of", "need", F.shiftright("draw", rest).alias("bucket")).agg(F.sum("size").alias("words"), (F.min("draw") < F.max("draw")).alias("several"))
         before = F.sum("words").over(Window.partitionBy("of").orderBy("bucket")) - F.col("words")
         # The last bucket that starts within the budget is where it runs out.
         found = buckets.withColumn("before", before).where("before <= need").groupBy("of").agg(
-            F.max_by(F.struct("bucket", "before", "words", "draws"), "bucket").alias("b"))
+            F.max_by(F.struct("bucket", "before", "words", "several"), "bucket").alias("b"))
         joined = plan.join(found, plan["source"].eqNullSafe(found["of"]), "left")
         plan = store(joined.select("source", "source_size", "target", "copies", (F.col("need") - F.coalesce("b.before", F.lit(0))).alias("need"),
                                    F.coalesce("b.bucket", F.shiftleft("prefix", BITS)).alias("prefix"), F.coalesce("b.words", F.lit(0)).cast("double").alias("last"),
-                                   F.coalesce("b.draws", F.lit(0)).alias("draws")), "mixture")
-        if level == LEVELS or (plan.agg(F.max("draws")).first()[0] or 0) <= 1:
+                                   F.coalesce("b.several", F.lit(False)).alias("several")), "mixture")
+        if level == LEVELS or not plan.agg(F.bool_or("several")).first()[0]:
             break
     # What is left in the last bucket is taken if that comes closer to the target.
     end = F.col("prefix") + F.when((F.col("need") > F.col("last") / 2), 1).otherwise(0)
