@@ -130,3 +130,16 @@ def test_languages_and_licenses(spark, odd, empty):
     marked = by_key(licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model))
     assert [marked[i]["licenses"] for i in range(6)] == [["mit"], ["apache"], [], [], [], []]
     assert licenses.scan_licenses(odd, licenses.fit_licenses(empty)).count() == odd.count()
+
+
+def test_licenses_in_any_wording_and_place(spark):
+    rng = np.random.default_rng(6)
+    words = np.array([f"{a}{b}{c}" for a in "bdfgklm" for b in "aeiou" for c in "nrst"])
+    prose = lambda n: " ".join(rng.choice(words, n))
+    model = licenses.fit_licenses(spark.createDataFrame([(i, prose(60)) for i in range(400)], "doc_id long, text string"))
+    said = [("SPDX-License-Identifier: GPL-2.0-only", ["gpl"]), ("Licensed under CC BY 3.0", ["cc"]), ("Shipped under the MIT License", ["mit"]), ("Released under the GNU General Public License, version 2", ["gpl"]),
+            ("SPDX-License-Identifier: LGPL-3.0-only", ["lgpl"]), ("Licensed under either of the Apache License, Version 2.0 or the MIT license", ["apache", "mit"]),
+            (f"Released under the MIT License. {prose(300)} Distributed under the Apache License, Version 2.0", ["apache", "mit"]), (prose(400), []), ("He studied at MIT and moved to Boston", [])]
+    rows = [(text, want) for text, want in said] + [(f"{prose(203)} {text} {prose(300)}", want) for text, want in said]
+    got = by_key(licenses.scan_licenses(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string"), model))
+    assert [(text, got[i]["licenses"]) for i, (text, _) in enumerate(rows)] == rows

@@ -1,10 +1,11 @@
-"""Finding licence notices in documents, and the licence family of each.
+"""Finding licence notices in documents, and the licence families of each.
 
-Every paragraph (line) of every text is classified by a multinomial logistic
-regression on hashed word pairs and single words. Its examples are notices as licences
-word them, shortened and embedded at random, against paragraphs of the corpus itself,
-which teach the class of everything else. A prediction counts only if the paragraph,
-with the words around it, also holds most of a notice of that family word for word.
+Every line of every text is classified in overlapping windows of some words, so that a notice
+counts the same in a short line and in a text without line breaks. The classifier is a multinomial
+logistic regression on hashed word pairs and single words. Its examples are notices in
+many wordings, embedded at random, against text of the corpus itself, which teaches the
+class of everything else. Where it sees a notice, every family counts whose name or
+identifier stands there, or most of a sentence of whose licence text does.
 """
 
 from __future__ import annotations
@@ -20,22 +21,54 @@ from vitalake.llm.words import LETTERS, Words, buffer, find_words, map_texts, wi
 
 CELLS = 1 << 12
 SHINGLE = 5
-#: How licences and the files under them word their notices, by family.
-NOTICES = {
-    "apache": ["Licensed under the Apache License, Version 2.0", "Released under the Apache License 2.0", "SPDX-License-Identifier: Apache-2.0",
-               "you may not use this file except in compliance with the License"],
-    "bsd": ["Released under the BSD License", "Licensed under the BSD 3-Clause License", "SPDX-License-Identifier: BSD-3-Clause",
-            "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
-    "cc": ["Licensed under CC BY 4.0", "Licensed under CC BY-SA 4.0", "Licensed under CC BY-NC 4.0", "Licensed under CC BY-ND 4.0", "Licensed under CC BY-NC-SA 4.0",
-           "This work is licensed under a Creative Commons Attribution 4.0 International License", "is made available under the Creative Commons CC0 1.0 Universal Public Domain Dedication"],
-    "gpl": ["This work is licensed under the GNU General Public License, version 3", "Licensed under the GNU General Public License", "SPDX-License-Identifier: GPL-3.0-or-later",
-            "under the terms of the GNU General Public License as published by the Free Software Foundation"],
-    "isc": ["Released under the ISC License", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
-    "lgpl": ["Licensed under the GNU Lesser General Public License", "SPDX-License-Identifier: LGPL-2.1-or-later",
-             "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
-    "mit": ["Released under the MIT License", "Licensed under the MIT License", "This project is licensed under the MIT License", "SPDX-License-Identifier: MIT",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
-    "mpl": ["Licensed under the Mozilla Public License 2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+#: Words from one window to the next, and how many such steps the windows span.
+STEP = 4
+SPANS = (2, 4)
+LONGEST = STEP * SPANS[-1]
+#: What names a family. Names that are also plain words count only beside others.
+NAMES = {
+    "apache": ["Apache License", "Apache Licence", "Apache Software License", "Apache Public License", "Apache 2.0", "Apache v2", "Apache 2 License", "ASL 2.0", "Apache licensed", "apache.org/licenses"],
+    "bsd": ["BSD License", "BSD Licence", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "2-Clause BSD", "3-Clause BSD", "0BSD", "BSD-style License", "New BSD", "Modified BSD", "Simplified BSD",
+            "BSD licensed", "License BSD", "Identifier BSD", "under BSD", "under the BSD", "or BSD"],
+    "cc": ["Creative Commons", "CC BY", "CC0", "creativecommons.org"],
+    "gpl": ["GNU General Public License", "GNU General Public Licence", "GNU Public License", "the General Public License", "GNU GPL", "GPL", "GPLv2", "GPLv3"],
+    "isc": ["ISC License", "ISC Licence", "ISC licensed", "License ISC", "Licenses ISC", "Identifier ISC", "under ISC", "under the ISC", "or ISC"],
+    "lgpl": ["Lesser General Public License", "Lesser General Public Licence", "Library General Public License", "Lesser GPL", "LGPL", "LGPLv2", "LGPLv3"],
+    "mit": ["MIT License", "MIT Licence", "MIT/X11", "MIT licensed", "MIT-style License", "License MIT", "Licenses MIT", "Identifier MIT", "under MIT", "under the MIT", "or MIT"],
+    "mpl": ["Mozilla Public License", "Mozilla Public Licence", "MPL", "MPLv2"],
+}
+#: Names as notices use them, to learn from.
+TITLES = {
+    "apache": ["Apache License", "Apache-2.0", "Apache License, Version 2.0", "Apache Software License"],
+    "bsd": ["BSD License", "BSD-2-Clause", "BSD 3-Clause License", "3-Clause BSD License", "BSD-3-Clause"],
+    "cc": ["CC BY", "CC BY-SA", "CC BY-NC", "CC BY-ND", "CC BY-NC-SA", "CC0", "Creative Commons Attribution", "Creative Commons Attribution-ShareAlike", "Creative Commons License"],
+    "gpl": ["GNU General Public License", "GNU GPL", "GPL", "GPLv2", "GPLv3", "GPL-2.0", "GPL-3.0-or-later"],
+    "isc": ["ISC License", "ISC"],
+    "lgpl": ["GNU Lesser General Public License", "GNU LGPL", "LGPL", "LGPLv3", "LGPL-2.1-or-later"],
+    "mit": ["MIT License", "MIT", "MIT Licence"],
+    "mpl": ["Mozilla Public License", "MPL", "MPL-2.0"],
+}
+VERSIONS = ["", "", "", " 2.0", " 3.0", " 4.0", ", version 2", ", Version 2.0", " version 3", " v2", " v. 2.0", " 4.0 International License", " or later", " and the {other}", " or the {other}", " OR {other}"]
+WORDINGS = ["Licensed under the {}", "Licensed under {}", "Released under the {}", "Released under {}", "Distributed under the {}", "Distributed under the terms of the {}", "Published under {}",
+            "This project is licensed under the {}", "This work is licensed under a {}", "This program is free software under the terms of the {}", "is made available under the {}",
+            "is subject to the terms of the {}", "Available under the {}", "Provided under the {}", "covered by the {}", "Dual licensed under the {}", "may be used under the {}", "SPDX-License-Identifier: {}",
+            "SPDX-License-Identifier: {}", "License: {}", "{}", "{}", "{}", "{} licensed", "Use of this source code is governed by a {}", "See the {} for more details", "You should have received a copy of the {}", "you can redistribute it and/or modify it under the {}"]
+#: Sentences of licence texts, and of the notices they ask for, that do not name the licence.
+TEXTS = {
+    "apache": ["you may not use this file except in compliance with the License",
+               "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS",
+               "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license"],
+    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+            "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
+            "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation",
+            "may be used to endorse or promote products derived from this software without specific prior written permission"],
+    "cc": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"],
+    "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+            "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
+            "THE SOFTWARE IS PROVIDED AS IS AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE"],
+    "mit": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+            "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
+            "THE SOFTWARE IS PROVIDED AS IS, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY"],
 }
 #: What speaks of licences without granting one.
 OTHER = ["a driving license is required for this position", "the license of the restaurant was renewed by the city", "all rights reserved", "read our privacy policy and terms of use",
@@ -61,26 +94,66 @@ def paragraphs(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
     return start, np.diff(np.concatenate((start, [len(text)])))
 
 
+def pieces(start: np.ndarray, many: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word of each piece of ``STEP`` words or fewer that lines are cut into, and its line."""
+    count = -(-many // STEP)
+    line = np.repeat(np.arange(len(many)), count)
+    return start[line] + STEP * (np.arange(len(line)) - np.repeat(np.cumsum(count) - count, count)), line
+
+
+class Notices:
+    """The names and sentences that confirm a family, as digests of their runs of up to ``SHINGLE`` words."""
+
+    def __init__(self):
+        known = [(f, t) for f in NAMES for t in NAMES[f] + TEXTS.get(f, [])]
+        words = _text_words([t for _, t in known])
+        self.families = np.array([f for f, _ in known])
+        self.reach = int(np.diff(words.bounds).max())
+        runs: dict[int, list[tuple[np.ndarray, int]]] = {}
+        for i, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:], strict=True)):
+            size = int(min(SHINGLE, b - a))
+            runs.setdefault(size, []).append((windows(words.hashes[a:b], size), i))
+        self.runs = {size: (np.concatenate([d for d, _ in own]), np.repeat([i for _, i in own], [len(d) for d, _ in own])) for size, own in runs.items()}
+        self.count = sum(np.bincount(i, minlength=len(known)) for _, i in self.runs.values())
+
+    def texts_with(self, words: Words) -> np.ndarray:
+        """The texts that hold any of the runs."""
+        text = words.text_of()
+        return np.unique(np.concatenate([text[: len(whole)][np.isin(words.windows(size), known) & whole] for size, (known, _) in self.runs.items() for whole in [words.whole(size)]]))
+
+    def confirm(self, hashes: np.ndarray, start: int, stop: int, low: int, high: int) -> dict[str, float]:
+        """For each family with a run that touches the words ``start`` to ``stop``, the largest share of a name or sentence there and around, within words ``low`` to ``high``."""
+        touched, around = np.zeros(len(self.count)), np.zeros(len(self.count))
+        for size, (known, owner) in self.runs.items():
+            for total, reach in ((touched, size - 1), (around, self.reach)):
+                total += np.bincount(owner, np.isin(known, windows(hashes[max(low, start - reach) : min(high, stop + reach)], size)), len(total))
+        best: dict[str, float] = {}
+        for i in np.flatnonzero(touched):
+            best[self.families[i]] = max(best.get(self.families[i], 0.0), float(around[i] / self.count[i]))
+        return best
+
+
 @dataclass
 class LicenseModel:
-    families: list[str]  # the first is everything else
-    weights: np.ndarray
+    weights: np.ndarray  # a column for everything else, then one for each family
     temperature: float
-    notices: list[tuple[str, np.ndarray]]
-
-    def probabilities(self, cells: np.ndarray, start: np.ndarray, many: np.ndarray) -> np.ndarray:
-        total = np.add.reduceat(self.weights[cells[:, 0]] + self.weights[cells[:, 1]], start, axis=0)
-        return softmax((total / np.sqrt(2 * many)[:, None] + self.weights[-1]) / self.temperature)
-
-    def confirm(self, family: str, hashes: np.ndarray, start: int, many: int, low: int, high: int) -> float:
-        """The largest share of a notice's shingles around the paragraph, within words ``low`` to ``high``."""
-        best = 0.0
-        for own, notice in self.notices:
-            if own == family:
-                size, reach = min(SHINGLE, len(notice)), len(notice)
-                near = hashes[max(low, start - reach) : min(high, start + many + reach)]
-                best = max(best, np.isin(windows(notice, size), windows(near, size)).mean())
-        return best
+    notices: Notices
+
+    def find(self, cells: np.ndarray, start: np.ndarray, many: np.ndarray, least: float) -> list[tuple[int, int, int, float]]:
+        """Line, first word, end and probability of each window that is a notice with a probability of ``least``."""
+        first, line = pieces(start, many)
+        bounds = np.append(first, len(cells))
+        total = np.zeros((len(first) + 1, self.weights.shape[1]))
+        np.cumsum(np.add.reduceat(self.weights[cells[:, 0]] + self.weights[cells[:, 1]], first, axis=0), axis=0, out=total[1:])
+        at, line_end, found = np.arange(len(first)), np.searchsorted(line, line, side="right"), []
+        for span in SPANS:
+            one = at[(at + span <= line_end) | np.append(True, line[1:] != line[:-1])]  # a shorter line is one window
+            end = np.minimum(one + span, line_end[one])
+            size = bounds[end] - bounds[one]
+            chance = 1 - softmax(((total[end] - total[one]) / np.sqrt(2 * size)[:, None] + self.weights[-1]) / self.temperature)[:, 0]
+            seen = chance >= least
+            found += zip(line[one][seen].tolist(), bounds[one][seen].tolist(), bounds[end][seen].tolist(), chance[seen].tolist(), strict=True)
+        return found
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -89,17 +162,30 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def _examples(sample: list[str], rng: np.random.Generator) -> tuple[list[str], np.ndarray]:
-    """Paragraphs and their classes: notices, whole or shortened, alone or among words of the corpus."""
-    filler = np.array([w for t in sample for w in t.split()] or ["the"], dtype=object)
+    """Windows of text and their classes: the corpus, and notices alone or among words of the corpus."""
+    lines = [t.split() for t in sample]
+    filler = np.array([w for t in lines for w in t] or ["the"], dtype=object)
     around = lambda n: " ".join(rng.choice(filler, n)) if n else ""
-    texts, classes = list(sample), [0] * len(sample)
-    for k, notices in enumerate((OTHER, *NOTICES.values())):
-        for notice in notices:
-            for i in range(30):
-                words = notice.split()
-                cut = rng.integers(0, max(1, len(words) // 5)) if i else 0
-                texts.append(f"{around(rng.integers(0, 9) * (i % 3 == 2))} {' '.join(words[cut:] if i % 2 else words[: len(words) - cut])} {around(rng.integers(0, 9) * (i % 3 == 1))}")
-                classes.append(k)
+
+    def part(words: list[str]) -> str:
+        at = rng.integers(0, max(1, len(words) - LONGEST + 1))
+        return " ".join(words[at : at + LONGEST])
+
+    texts = [part(t) for t in lines for _ in range(2)]
+    classes = [0] * len(texts)
+    titles = [t for own in TITLES.values() for t in own]
+    for k, family in enumerate(("", *NAMES)):
+        for i in range(300):
+            if not family:
+                said = rng.choice(OTHER)
+            elif family in TEXTS and i % 3 == 0:
+                said = part(rng.choice(TEXTS[family]).split())
+            else:
+                said = rng.choice(WORDINGS).format(rng.choice(TITLES[family]) + rng.choice(VERSIONS).format(other=rng.choice(titles)))
+            room = max(0, LONGEST - len(said.split())) if i % 2 else 0
+            before = rng.integers(0, room + 1)
+            texts.append(f"{around(before)} {said} {around(rng.integers(0, room - before + 1))}")
+            classes.append(k)
     return texts, np.array(classes)
 
 
@@ -115,13 +201,9 @@ def fit_licenses(documents: DataFrame, text: str = "text", sample_by: str = "doc
     lines = documents.where(F.col(text).isNotNull()).select(F.explode(F.split(text, "\n")).alias("line"), F.col(sample_by).alias("key")).where("line != ''")
     total = documents.agg(F.sum(F.length(text) - F.length(F.replace(F.col(text), F.lit("\n"))) + 1)).first()[0] or 0
     sample = [] if not total else [r[0] for r in lines.where(F.pmod(F.xxhash64("line", "key"), F.lit(1 << 30)) < (1 << 30) * min(1.0, paragraph_count / total)).select(F.substring("line", 1, paragraph_chars)).toLocalIterator()]
-    notices = _text_words([n for own in NOTICES.values() for n in own])
-    owners = [f for f, own in NOTICES.items() for _ in own]
-    known = [(f, notices.hashes[a:b]) for f, a, b in zip(owners, notices.bounds[:-1], notices.bounds[1:], strict=True)]
-    model = LicenseModel(["", *NOTICES], np.zeros((CELLS + 1, len(NOTICES) + 1), dtype=np.float32), 1.0, known)
-    found = _text_words(sample)
-    noticed = np.flatnonzero(np.isin(found.windows(SHINGLE), notices.windows(SHINGLE)[notices.whole(SHINGLE)]))
-    clean = [t for t, free in zip(sample, ~np.isin(np.arange(len(sample)), found.text_of()[noticed]), strict=True) if free and t.strip()]
+    model = LicenseModel(np.zeros((CELLS + 1, len(NAMES) + 1), dtype=np.float32), 1.0, Notices())
+    noticed = set(model.notices.texts_with(_text_words(sample)).tolist())
+    clean = [t for i, t in enumerate(sample) if i not in noticed and t.strip()]
     texts, classes = _examples(clean, rng)
     words = _text_words(texts)
     cells = _cells(words)
@@ -129,11 +211,13 @@ def fit_licenses(documents: DataFrame, text: str = "text", sample_by: str = "doc
     for i, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:], strict=True)):
         x[i, :CELLS] = np.bincount(cells[a:b].ravel(), minlength=CELLS) / np.sqrt(2 * max(1, b - a))
     x[:, -1] = 1
-    target = np.eye(len(model.families), dtype=np.float32)[classes]
+    target = np.eye(len(NAMES) + 1, dtype=np.float32)[classes]
     learn = rng.random(len(texts)) < 0.8
     own, goal = x[learn], target[learn]
-    for _ in range(150):
-        model.weights += 4 * (own.T @ (goal - softmax(own @ model.weights)) / np.float32(len(own)) - np.float32(1e-5) * model.weights)
+    step = np.zeros_like(model.weights)
+    for _ in range(80):  # gradient descent with momentum
+        step = np.float32(0.9) * step + own.T @ (goal - softmax(own @ model.weights)) / np.float32(len(own)) - np.float32(1e-5) * model.weights
+        model.weights += 4 * step
     # The temperature that makes the probabilities of examples not learned from honest.
     held = x[~learn] @ model.weights
     loss = {t: -np.log(softmax(held / t)[target[~learn] > 0] + 1e-9).mean() for t in np.geomspace(0.1, 5, 30)}
@@ -145,23 +229,27 @@ def scan_licenses(documents: DataFrame, model: LicenseModel, text: str = "text",
                   least_probability: float = 0.5, least_similarity: float = 0.8) -> DataFrame:
     """The licence notices in every document.
 
-    Adds ``n_paragraphs``; ``licenses``, the families found, sorted; and ``notices``,
-    for each notice its ``paragraph`` (lines with words, from 0), ``family``,
-    ``probability`` and ``similarity``, the share of the closest notice's five-word
-    shingles that stand there. Null and empty texts have no paragraphs.
+    Adds ``n_paragraphs``; ``licenses``, the families found, sorted; and ``notices``, for
+    each family in each line its ``paragraph`` (lines with words, from 0), ``family``,
+    ``probability`` that a notice stands there, and ``similarity``: 1 if the family is named, else
+    the share of the closest sentence's five-word shingles. A line that names several
+    families has a notice of each. Null and empty texts have no paragraphs. Known
+    are the families of ``NAMES``, in English.
     """
     def compute(texts: pa.Array) -> list[pa.Array]:
         data, offsets = buffer(texts)
         words = find_words(data, offsets, LETTERS)
         start, many = paragraphs(data, words)
-        text_of, found = words.text_of()[start], [[] for _ in range(len(texts))]
-        if len(start):
-            chance = model.probabilities(_cells(words), start, many)
-            for p in np.flatnonzero(1 - chance[:, 0] >= least_probability):
-                k, t = int(chance[p, 1:].argmax()) + 1, text_of[p]
-                similarity = model.confirm(model.families[k], words.hashes, start[p], many[p], words.bounds[t], words.bounds[t + 1])
-                if chance[p, k] >= least_probability and similarity >= least_similarity:
-                    found[t].append({"paragraph": int(p - np.searchsorted(text_of, t)), "family": model.families[k], "probability": float(chance[p, k]), "similarity": float(similarity)})
+        text_of, best = words.text_of()[start], {}
+        for p, a, b, chance in model.find(_cells(words), start, many, least_probability) if len(start) else ():
+            t = text_of[p]
+            for family, similarity in model.notices.confirm(words.hashes, a, b, words.bounds[t], words.bounds[t + 1]).items():
+                if similarity >= least_similarity:
+                    best[p, family] = max(best.get((p, family), (0.0, 0.0)), (similarity, chance))
+        found = [[] for _ in range(len(texts))]
+        for (p, family), (similarity, chance) in sorted(best.items()):
+            t = text_of[p]
+            found[t].append({"paragraph": int(p - np.searchsorted(text_of, t)), "family": str(family), "probability": chance, "similarity": similarity})
         kind = pa.list_(pa.struct([("paragraph", pa.int32()), ("family", pa.string()), ("probability", pa.float64()), ("similarity", pa.float64())]))
         return [pa.array(np.bincount(text_of, minlength=len(texts))), pa.array([sorted({n["family"] for n in f}) for f in found], pa.list_(pa.string())), pa.array(found, kind)]
 
