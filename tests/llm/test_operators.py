@@ -49,6 +49,14 @@ def test_benchmark_text(spark, odd, block_chars):
     assert found[1]["n_words"] == 0
 
 
+@pytest.mark.parametrize("block_chars", [10**6, 10])
+def test_benchmark_text_without_id(spark, odd, block_chars):
+    items = spark.createDataFrame([(None, "one two"), (2, "two"), (None, "word3 word4 word5")], "item_id long, text string")
+    found = by_key(decontamination.find_benchmark_text(odd, items, block_chars=block_chars))
+    assert {k: (r["n_hit"], r["items"]) for k, r in found.items() if r["n_hit"]} == {4: (3, []), 5: (3, []), 6: (3, []), 7: (2, ["2"])}
+    assert not {4, 5, 6, 7} & {r["doc_id"] for r in decontamination.remove_contaminated(odd, items, block_chars=block_chars).collect()}
+
+
 def test_secrets_equal_regular_expressions(spark, odd, empty):
     # Credentials below are made up for the test.
     texts = ["é token = 'abcdefgh1' x", "token:secret: abcdefgh1", "PassWord=short", "AKIA" + "Z" * 12 + " " + "0f" * 16, "api_key: 12345678, apikey=123456789", None, "tokentoken=aaaaaaaaa " * 3]

@@ -24,7 +24,7 @@ FOUND = "n_words long, n_hit long, hit_ranges array<int>, items array<string>"
 class WindowSet:
     """The word windows of some benchmark items, for looking up many at once."""
 
-    def __init__(self, items: list[str], texts: pa.Array, size: int):
+    def __init__(self, items: list[str | None], texts: pa.Array, size: int):
         words = find_words(*buffer(texts), LETTERS)
         self.items = np.array(items, dtype=object)
         runs: dict[int, list[tuple[int, int]]] = {}
@@ -72,7 +72,8 @@ def _scan(held) -> Callable:
         text_of = words.text_of()
         found = [set() for _ in range(len(texts))] if items is None else [set(x) for x in items.to_pylist()]
         for pair in np.unique(text_of[at] * len(table.items) + owner) if len(at) else ():
-            found[pair // len(table.items)].add(table.items[pair % len(table.items)])
+            if (item := table.items[pair % len(table.items)]) is not None:
+                found[pair // len(table.items)].add(item)
         for i, spans in enumerate(earlier.to_pylist() if earlier is not None else ()):
             np.add.at(change, np.array(spans[::2], dtype=np.int64) + words.bounds[i], 1)
             np.add.at(change, np.array(spans[1::2], dtype=np.int64) + words.bounds[i], -1)
@@ -93,11 +94,12 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, size: int =
     window; ``hit_ranges``, the first word and the end of each hit passage in turn;
     and ``items``, the ids of the items found, sorted as text. A window is ``size``
     consecutive words of an item, or the whole item if it is shorter. Null and empty
-    texts have no words: such a document is clean, such an item is found nowhere. An
+    texts have no words: such a document is clean, such an item is found nowhere. The text
+    of an item without an id counts as a hit, but ``items`` cannot name it. An
     empty benchmark leaves every document clean. Repeated rows are judged alike.
     """
     spark = documents.sparkSession
-    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("body")).where("item is not null and body is not null")
+    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("body")).where("body is not null")
     chars = items.agg(F.sum(F.length("body"))).first()[0] or 0
     blocks = chars // block_chars + 1
     keep = list(documents.columns) if keep is None else keep
