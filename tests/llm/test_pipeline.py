@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from vitalake.llm import queries
 
 EXAM = " ".join(f"question{i}" for i in range(12))
 
@@ -37,3 +38,9 @@ def test_stages_take_odd_and_empty_tables(spark, corpus, odd, empty, name, stage
     assert set(kept.columns) == set(odd.columns) | ({"slot", "shard"} if last else set())
     assert {r["text"] for r in kept.select("text").collect()} <= {r["text"] for r in odd.select("text").collect()}
     assert stage(spark, empty, corpus).count() == 0
+
+
+def test_placement_returns_whole_documents(spark, corpus):
+    placed, documents = queries.shard_placement(spark, corpus), spark.read.parquet(f"{corpus}/documents.parquet")
+    assert placed.columns == [*documents.columns, "slot", "shard"]
+    assert sorted(placed.drop("slot", "shard").collect()) == sorted(documents.collect())

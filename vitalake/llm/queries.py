@@ -29,8 +29,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document, out of 256."""
-    return sharding.assign_shards(read_table(spark, folder, "documents").select("doc_id", "source"), 256)
+    """Every document, all columns, with its slot and its shard out of 256."""
+    return sharding.assign_shards(read_table(spark, folder, "documents"), 256)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
