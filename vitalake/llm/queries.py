@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.llm import decontamination, language, licenses, mixing, passages, quality, rules, secrets, sharding, simhash
+from vitalake.llm import decontamination, extraction, language, licenses, mixing, passages, phrases, quality, rules, secrets, sharding, simhash
 from vitalake.sources.tables import read_table
 
 #: Documents that models may learn from, by their key.
@@ -79,3 +79,14 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats 20 words or more said before, and a digest of the rest."""
     cut = passages.remove_repeats(read_table(spark, folder, "documents"), size=20, keep=["doc_id"])
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, folder, "pages")
+    return extraction.extract_text(pages, extraction.fit_pages(pages), keep=["page_id", "url"])
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, folder, "documents"), longest=3, least=10, absorb=50, best=2000)
