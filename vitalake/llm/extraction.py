@@ -273,9 +273,11 @@ def fit_pages(pages: DataFrame, html: str = "html", key: str = "page_id", sample
 
     Of each only the first 20,000 characters serve, as a supply of words.
     """
-    some = pages.where(F.length(F.col(f"`{html}`")) > 0).select(F.xxhash64(F.col(f"`{key}`")).alias("draw"), F.substring(F.col(f"`{html}`"), 1, 20_000).alias("html")).orderBy("draw", "html").limit(sample)
+    full = pages.where(F.length(F.col(f"`{html}`")) > 0).withColumn("draw", F.xxhash64(F.col(f"`{key}`")))
+    # The draws alone say which pages to take, so that no task sends pages that are not needed.
+    last = full.select("draw").orderBy("draw").limit(sample).agg(F.max("draw")).first()[0]
     forest = Forest()
-    for row in some.collect():
+    for row in full.where(F.col("draw") <= F.lit(last)).select(F.substring(F.col(f"`{html}`"), 1, 20_000).alias("html")).limit(sample).collect():
         forest.read(row["html"])
     return fit_content(training_pages([text for _, text in forest.texts]))
 
