@@ -42,11 +42,15 @@ def number_words(text: bytes) -> tuple[np.ndarray, pa.Array]:
 
 
 def list_phrases(numbers: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length up to ``longest``: the length, a place of every phrase and how often it occurs."""
+    """For each length up to ``longest``: the length, a place of every phrase and how often it occurs.
+
+    The longest also stand for phrases with one word less that end their piece: their last
+    number is 0. With those, how often a phrase occurs is the sum of its extensions to the
+    right, so the phrases with one word less are not listed themselves.
+    """
     rows = np.argsort(numbers, kind="stable")
-    if longest > 1:  # Places sorted by two words, so that an interval of one can be split by the next.
-        before = rows - 1
-        rows = before[np.argsort(numbers[before], kind="stable")] % len(numbers)
+    before = rows - 1  # Places sorted by two words, so that an interval of one can be split by the next.
+    rows = before[np.argsort(numbers[before], kind="stable")] % len(numbers)
     first = numbers[rows]
     starts = np.diff(first, prepend=-1) != 0
     inside = first > 0
@@ -54,16 +58,19 @@ def list_phrases(numbers: np.ndarray, longest: int) -> Iterator[tuple[int, np.nd
         if size == 2:  # to the right
             after = numbers[(rows + 1) % len(numbers)]
             starts |= np.diff(after, prepend=-1) != 0
-            inside &= after > 0
+            inside, ends = inside & (after > 0), inside & (after == 0)
         elif size > 2:  # to the left
             interval = np.cumsum(starts)
             before = numbers[rows - 1]
             step = np.argsort(before, kind="stable")
-            rows, before, interval, inside = (rows[step] - 1) % len(numbers), before[step], interval[step], inside[step] & (before[step] > 0)
+            rows, before, interval = (rows[step] - 1) % len(numbers), before[step], interval[step]
+            inside, ends = inside[step] & (before > 0), ends[step] & (before > 0)
             starts = (np.diff(before, prepend=-1) != 0) | (np.diff(interval, prepend=-1) != 0)
-        at = np.flatnonzero(starts)
-        counts = np.diff(at, append=len(rows))
-        yield size, rows[at[inside[at]]], counts[inside[at]]
+        if size != longest - 1:
+            at = np.flatnonzero(starts)
+            counts = np.diff(at, append=len(rows))
+            wanted = (inside | ends if size == longest else inside)[at]
+            yield size, rows[at[wanted]], counts[wanted]
 
 
 def _shards(text: bytes, size: int) -> Iterator[bytes]:
@@ -77,21 +84,28 @@ def _shards(text: bytes, size: int) -> Iterator[bytes]:
 
 
 def _count(texts: dict[str, list[str]], longest: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The phrases of each shard: language, line break and all words but the last of the longest; that word; the count."""
+    wide = pa.large_binary()
+    space, none = pa.scalar(b" ", wide), pa.scalar(b"", wide)
     for lang, some in texts.items():
+        before = pa.scalar(f"{lang}\n".encode(), wide)
         for shard in _shards("\n".join(some).encode(), shard_bytes):
             numbers, words = number_words(shard)
-            sizes = [(pa.array([b""], pa.large_binary()), np.array([np.count_nonzero(numbers)]))]
+            words = pa.concat_arrays([pa.array([b""], wide), words])
+            found = [(pa.array([before.as_py()], wide), pa.array([b""], wide), np.array([np.count_nonzero(numbers)]))]
             for size, at, counts in list_phrases(numbers, longest):
-                parts = [words.take(pa.array(numbers[at + i] - 1)) for i in range(size)]
-                sizes.append((pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())), counts))
-            for phrases, counts in sizes:
-                for i in range(0, len(phrases), 100_000):
-                    part = phrases[i : i + 100_000].cast(pa.binary()).cast(pa.string())
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part), pa.string()), part, pa.array(counts[i : i + 100_000], pa.int64())], names=["lang", "phrase", "f"])
+                parts = [words.take(pa.array(numbers[at + i])) for i in range(size)]
+                last = parts.pop() if size == longest else pa.repeat(none, len(at))
+                parts[0] = pc.binary_join_element_wise(before, parts[0], none)
+                found.append((pc.binary_join_element_wise(*parts, space) if len(parts) > 1 else parts[0], last, counts))
+            for start, last, counts in found:
+                for i in range(0, len(start), 100_000):
+                    texts_of = [c[i : i + 100_000].cast(pa.binary()).cast(pa.string()) for c in (start, last)]
+                    yield pa.RecordBatch.from_arrays([*texts_of, pa.array(counts[i : i + 100_000], pa.int64())], names=["start", "last", "f"])
 
 
 def count_phrases(documents: DataFrame, longest: int = 3, text: str = "text", lang: str = "lang", shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """How often each phrase of up to ``longest`` words occurs in each language: ``lang``, ``phrase``, ``f``.
+    """How often each phrase of up to ``longest`` words, at least two, occurs in each language: ``lang``, ``phrase``, ``f``.
 
     Phrases are runs of words between two of ``.,;:!?`` or line breaks. The phrase of no
     words counts all words. A null language is ``und``.
@@ -109,9 +123,14 @@ def count_phrases(documents: DataFrame, longest: int = 3, text: str = "text", la
         yield from _count(texts, longest, shard_bytes)
 
     rows = documents.where(F.length(F.col(f"`{text}`")) > 0).select(F.col(f"`{text}`").alias("text"), F.coalesce(F.col(f"`{lang}`"), F.lit("und")).alias("lang"))
-    return rows.mapInArrow(run, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
-
-
+    # Partitions by all words but the last hold what both kinds of sums need, so one shuffle serves
+    # both. Measuring the last word keeps the optimizer from reading a column less for one of them.
+    shards = rows.mapInArrow(run, "start string, last string, f long").repartition("start")
+    sums = F.sum("f").alias("f"), F.max(F.length("last")).alias("end")
+    longest_ones = shards.groupBy("start", "last").agg(*sums).where("end > 0").select(F.concat_ws(" ", "start", "last").alias("key"), "f")
+    counts = shards.groupBy("start").agg(*sums).where("end >= 0").select(F.col("start").alias("key"), "f").union(longest_ones)
+    phrase = F.substring_index("key", "\n", -1)
+    return counts.select(F.expr("left(key, length(key) - length(substring_index(key, '\n', -1)) - 1)").alias("lang"), phrase.alias("phrase"), "f")
 
 
 def collocations(documents: DataFrame, longest: int = 3, least: int = 10, absorb: int = 50, best: int = 2000,
