@@ -74,6 +74,30 @@ def test_flatten_ignores_partitioning(spark):
     assert a == b
 
 
+# Made-up values that are not strings, and how the flat table shows them.
+WRITTEN = {
+    "1.50": "1.50", "1e3": "1e3", "-0.0": "-0.0", "12345678901234567890123.10": "12345678901234567890123.10", "true": "true", "null": None, '"1.50"': "1.50",
+    '{ "d": 1.50, "c" : [ 2E+2, "x 1.0 \\" 7" ] }': '{"d":1.50,"c":[2E+2,"x 1.0 \\" 7"]}', "[]": "[]",
+}
+
+
+def written_notes(spark):
+    texts = [f'{{"n": -3.0, "patientGoal": {a}, "dayNote": {{"x": "7", "consultationObservation": {a}}}}}' for a in WRITTEN]
+    texts += [f'{{"patientGoal": 1, "dayNote": {{"consultationObservation": 2.0, "consultationObservation": {a}}}, "patientGoal": {a}}}' for a in WRITTEN]
+    return spark.createDataFrame([(i, 1, "2024-01-01", "x", t) for i, t in enumerate(texts)], "id bigint, certificate_number bigint, fecha_consulta string, specialty string, closure string")
+
+
+def test_values_are_shown_as_written(spark):
+    rows = flatten_consultations(written_notes(spark)).orderBy("id").collect()
+    assert [(r["patiend_goal"], r["day_note_consultation_observation"]) for r in rows] == [(w, w) for w in WRITTEN.values()] * 2
+
+
+def test_a_note_is_parsed_once(spark):
+    for job in (flatten_consultations, consultation_diagnoses):
+        plan = job(frame(spark))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parse_json") + plan.count("parseJson") == 1, plan
+
+
 def test_only_one_object_is_valid_and_text_keeps_its_order(spark):
     # Made-up closure notes with what may follow or repeat in a document.
     texts = ['{"patientGoal":"g"} trailing', '{"patientGoal":"g"}{"patientGoal":"h"}', '{"patientGoal":"g"}]', '{"patientGoal":"g"},1', '{"patientGoal":"g"}],[',

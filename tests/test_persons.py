@@ -42,6 +42,13 @@ def test_claims_diagnosed_before(spark, data_root, folder):
     assert multiset(got) == multiset(want)
 
 
+def test_repeated_pathologies_do_not_repeat_claims(spark, sf001):
+    claims, certificates, visits, paths = (read_table(spark, sf001, n) for n in ("claims", "certificates", "consultations", "pathologies"))
+    once = persons.claims_diagnosed_before(claims, certificates, visits, paths)
+    twice = persons.claims_diagnosed_before(claims, certificates, visits, paths.union(paths))
+    assert multiset(map(tuple, twice.collect())) == multiset(map(tuple, once.collect()))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_insured_person_history(spark, data_root, folder):
     lake = os.path.join(data_root, folder)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.conftest import rows_of
+from tests.test_json import written_notes
 from vitalake.plans import consultations as jobs
 from vitalake.sources.tables import read_table
 from vitalake.streaming import consultations as stream
@@ -12,7 +13,7 @@ from vitalake.streaming import consultations as stream
 def test_batch_stopped_between_sinks_is_replayed(spark, sf001, monkeypatch):
     base = tempfile.mkdtemp(prefix="stream-")
     landing, sinks, progress = f"{base}/landing", f"{base}/sinks", f"{base}/progress"
-    raw = read_table(spark, sf001, "consultations")
+    raw = read_table(spark, sf001, "consultations").union(written_notes(spark))
     raw.repartition(4).write.parquet(landing)
 
     def run():

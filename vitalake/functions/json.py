@@ -2,12 +2,13 @@
 
 Documents are parsed once into a variant and every field is read from it by
 path, so a document is never re-parsed per field. Text that is not valid
-JSON gives a null variant (or fails with ``on_error='raise'``).
+JSON gives a null variant (or fails with ``on_error='raise'``). A variant keeps
+the value of a number but not its digits, and sorts keys; where a text field
+holds such a value, its text is taken from the document as written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, SparkSession
@@ -30,11 +31,6 @@ def parse_json_column(c: str | Column, on_error: str = "null") -> Column:
     return F.try_parse_json(_col(c))
 
 
-def is_json_object(text: str | Column) -> Column:
-    """True when the text is one valid JSON object (white space allowed around tokens)."""
-    return object_variant(text).isNotNull()
-
-
 def object_variant(text: str | Column) -> Column:
     """The parsed variant when the text is one JSON object, else null; the last of repeated keys counts.
 
@@ -46,8 +42,13 @@ def object_variant(text: str | Column) -> Column:
         session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     t = _col(text)
     framed = F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{_END}"]')))
-    single = (F.try_variant_get(framed, "$[1]", "string") == _END) & F.try_variant_get(framed, "$[2]", "variant").isNull()
-    return F.when(t.rlike(_JSON_OBJECT_START) & single, F.try_variant_get(framed, "$[0]", "variant"))
+
+    def single(v: Column) -> Column:
+        ends = (F.try_variant_get(v, "$[1]", "string") == _END) & F.try_variant_get(v, "$[2]", "variant").isNull()
+        return F.when(ends, F.try_variant_get(v, "$[0]", "variant"))
+
+    # As the argument of a function the parsed document is computed once, in filters too.
+    return F.when(t.rlike(_JSON_OBJECT_START), F.transform(F.array(framed), single)[0])
 
 
 def json_value(v: Column, path: str) -> Column:
@@ -55,19 +56,38 @@ def json_value(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
+#: A number outside of strings, with what stands between it and the number before.
+_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+#: A number kept as a string, as compact JSON text shows it.
+_KEPT_NUMBER = r'"\\u0000(-?[0-9][0-9.eE+-]*+)"'
+
+
+def _as_written(text: Column, path: str) -> Column:
+    """The compact text of the value at ``path`` with the digits of numbers and the order of keys as in ``text``.
+
+    Numbers are parsed as strings that start with a null character, which is taken off again.
+    """
+    schema = "string"
+    for name in reversed(path.removeprefix("$.").split(".")):
+        schema = f"struct<`{name}`: {schema}>"
+    value = F.from_json(F.regexp_replace(text, _NUMBER, r'$1"\\u0000$2"'), schema)
+    for name in path.removeprefix("$.").split("."):
+        value = value[name]
+    return F.ltrim(F.regexp_replace(value, _KEPT_NUMBER, "$1"), F.lit("\0"))
+
+
 def json_string(v: Column, path: str, text: Column | None = None) -> Column:
     """A JSON string exactly as written; other JSON values as compact JSON text; JSON null is null.
 
-    A variant sorts the keys of objects. With the ``text`` it was parsed from, they keep their order.
+    With the ``text`` that ``v`` was parsed from, numbers keep their digits and objects the order of
+    their keys. This reads the text again, but only for values that are not strings. The
+    ``path`` then names keys only.
     """
     plain = F.try_variant_get(v, path, "string")
     if text is None:
         return plain
     is_text = F.schema_of_variant(json_value(v, path)) == "STRING"
-    # Of a repeated key this is the first value, so it counts only if it says the same.
-    kept = F.get_json_object(text, path)
-    same = F.try_variant_get(F.try_parse_json(kept), "$", "string") == plain
-    return F.when(~is_text & plain.isNotNull() & same, kept).otherwise(plain)
+    return F.when(plain.isNull() | is_text, plain).otherwise(_as_written(text, path))
 
 
 def json_boolean(v: Column, path: str) -> Column:
@@ -101,40 +121,11 @@ class JsonField:
         return F.try_variant_get(v, self.path, self.kind).alias(self.name)
 
 
-def flatten_json(df, column: str, fields: Sequence[JsonField], drop: bool = True):
-    """Append one column per field read from the JSON object in ``column``; drop the text.
+def json_objects(v: Column, array_path: str, field: JsonField) -> Column:
+    """The ``field`` of each JSON object in the array at ``array_path``, as an array.
 
-    A field is null when the document is null, invalid or not an object, or
-    when its path is absent or JSON null. Row count is unchanged and the
-    projection needs no shuffle.
-    """
-    v = object_variant(column)
-    keep = [c for c in df.columns if not (drop and c == column)]
-    parsed = df.select(*keep, v.alias("__doc"), F.col(column).alias("__text"))
-    out = parsed.select(*keep, *[f.read(F.col("__doc"), F.col("__text")) for f in fields])
-    return out
-
-
-def explode_json_objects(
-    df,
-    column: str,
-    array_path: str,
-    keep: Sequence[str | Column],
-    fields: Sequence[JsonField],
-):
-    """One row per JSON-object element of the array at ``array_path``.
-
-    Elements that are not objects (such as ``[]``) give no row; an object
-    missing a field gives null there. Null, invalid or non-object documents,
-    an absent path, an empty array or a non-array value give no rows.
-    Repeated elements give repeated rows.
+    Elements that are not objects (such as ``[]``) are left out; an object without the
+    field gives null. It is null for null documents and where there is no array.
     """
-    v = object_variant(column)
-    arr = F.try_variant_get(v, array_path, "array<variant>")
-    exploded = df.select(*keep, F.explode(arr).alias("__el"))
-    objects = exploded.where(F.startswith(F.to_json(F.col("__el")), F.lit("{")))
-    keep_names = [k if isinstance(k, str) else None for k in keep]
-    out_keep = [F.col(k) for k in keep_names if k is not None] if all(keep_names) else [
-        c for c in exploded.columns if c != "__el"
-    ]
-    return objects.select(*out_keep, *[f.read(F.col("__el")) for f in fields])
+    objects = F.filter(F.try_variant_get(v, array_path, "array<variant>"), lambda x: F.startswith(F.to_json(x), F.lit("{")))
+    return F.transform(objects, field.read)

@@ -1,8 +1,8 @@
 """Consultations: flattening the JSON closure note and exploding its diagnoses.
 
-The closure note is parsed once per row into a variant; the six flat fields
-and the diagnosis array are read from it by path. Flattening is a single
-projection and the bridge a generator: neither shuffles.
+``read_closures`` parses each closure note once and reads from it all that the
+jobs need. Flattening, the bridge of diagnoses and the quarantine each take their
+columns from its result; none of them shuffles.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitalake.functions.json import JsonField, explode_json_objects, flatten_json, is_json_object
+from vitalake.functions.json import JsonField, json_objects, object_variant
 from vitalake.operators.checks import orphan_rows
 from vitalake.operators.timeline import number_rows
 
@@ -47,26 +47,55 @@ def raw_consultations(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CONSULTATION_SCHEMA.fields])
 
 
+def read_closures(consultations: DataFrame) -> DataFrame:
+    """One row per consultation: ``closure`` replaced by the six fields of the note and all else that it says.
+
+    ``diagnoses`` holds the diagnosis of each object in ``patientDiagnoses``. Where the
+    closure is null or not one JSON object, ``reason`` says which and ``closure`` keeps the text.
+    """
+    raw = raw_consultations(consultations)
+    parsed = raw.withColumn("note", object_variant("closure"))
+    closure, note = F.col("closure"), F.col("note")
+    reason = F.when(closure.isNull(), F.lit("null")).when(note.isNull(), F.lit("invalid"))
+    return parsed.select(
+        "id", "certificate_number", "fecha_consulta", "specialty",
+        *[field.read(note, closure) for field in CLOSURE_FIELDS],
+        json_objects(note, DIAGNOSES_PATH, DIAGNOSIS_FIELD).alias("diagnoses"),
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), closure).alias("closure"),
+    )
+
+
+def flat_rows(read: DataFrame) -> DataFrame:
+    """The flat consultations in a result of ``read_closures``."""
+    return read.select(*FLAT_COLUMNS)
+
+
+def diagnosis_rows(read: DataFrame, keep: tuple[str, ...] = ("id as consultation_id",)) -> DataFrame:
+    """The bridge in a result of ``read_closures``: the expressions ``keep`` and ``diagnosis``."""
+    # An outer generator gets no inferred filter on the array, which would parse the notes again.
+    each = F.explode_outer(F.transform("diagnoses", lambda d: F.struct(d.alias("diagnosis")))).alias("each")
+    return read.select(*map(F.expr, keep), each).where(F.col("each").isNotNull()).select("*", "each.diagnosis").drop("each")
+
+
+def failure_rows(read: DataFrame) -> DataFrame:
+    """The quarantine in a result of ``read_closures``."""
+    return read.where(F.col("reason").isNotNull()).select("id", "closure", "reason")
+
+
 def flatten_consultations(consultations: DataFrame) -> DataFrame:
     """One row per consultation with ``closure`` replaced by the six fields of the note."""
-    return flatten_json(raw_consultations(consultations), "closure", CLOSURE_FIELDS)
+    return flat_rows(read_closures(consultations))
 
 
 def consultation_diagnoses(consultations: DataFrame) -> DataFrame:
     """The bridge: one ``(consultation_id, diagnosis)`` row per object in ``patientDiagnoses``."""
-    raw = raw_consultations(consultations)
-    return explode_json_objects(
-        raw, "closure", DIAGNOSES_PATH, [F.col("id").alias("consultation_id")], [DIAGNOSIS_FIELD]
-    )
+    return diagnosis_rows(read_closures(consultations))
 
 
 def closure_parse_failures(consultations: DataFrame) -> DataFrame:
     """Consultations whose closure is null (``reason='null'``) or not one JSON object (``'invalid'``)."""
-    raw = raw_consultations(consultations)
-    closure = F.col("closure")
-    return raw.where(closure.isNull() | ~is_json_object(closure)).select(
-        "id", "closure", F.when(closure.isNull(), F.lit("null")).otherwise(F.lit("invalid")).alias("reason")
-    )
+    return failure_rows(read_closures(consultations))
 
 
 def consultation_diagnosis_names(bridge: DataFrame, pathologies: DataFrame) -> DataFrame:

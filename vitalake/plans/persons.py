@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalake.functions.json import explode_json_objects
 from vitalake.functions.parse import parse_iso_date
 from vitalake.operators.match import best_match
 from vitalake.operators.timeline import total_before
 from vitalake.plans.claims import as_text, clean_claims
-from vitalake.plans.consultations import DIAGNOSES_PATH, DIAGNOSIS_FIELD, raw_consultations
+from vitalake.plans.consultations import diagnosis_rows, raw_consultations, read_closures
 from vitalake.plans.crosswalk import REJECTED_DIAGNOSES
 from vitalake.session import store
 
@@ -64,7 +63,7 @@ def claims_coverage(claims: DataFrame, certificates: DataFrame, policy_terms: Da
 
 def _diagnoses(consultations: DataFrame) -> DataFrame:
     """``id``, ``certificate_number``, ``fecha_consulta`` and ``diagnosis``, a row for each diagnosis made."""
-    return explode_json_objects(raw_consultations(consultations), "closure", DIAGNOSES_PATH, ["id", "certificate_number", "fecha_consulta"], [DIAGNOSIS_FIELD])
+    return diagnosis_rows(read_closures(consultations), ("id", "certificate_number", "fecha_consulta"))
 
 
 def _first_days(visits: DataFrame, persons: DataFrame, keys: list[str]) -> DataFrame:
@@ -81,6 +80,7 @@ def claims_diagnosed_before(claims: DataFrame, certificates: DataFrame, consulta
     occurrence, ``diagnosed_before`` those among them with a diagnosis of that pathology's
     name. A diagnosis whose matches were judged wrong on review has no pathology.
     """
+    pathologies = pathologies.groupBy("id").agg(F.min("name").alias("name"))  # a repeated entry must not repeat claims
     names = claims.select("DIAGNOSIS").where(F.col("DIAGNOSIS").isNotNull() & ~F.col("DIAGNOSIS").isin(*REJECTED_DIAGNOSES)).distinct()
     named = pathologies.select(F.col("id").alias("pathology"), F.col("name").alias("pathology_name"))
     matched = best_match(names, "DIAGNOSIS", pathologies, "name", "id").withColumnRenamed("match_ord", "pathology").join(named, "pathology")

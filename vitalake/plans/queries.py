@@ -94,12 +94,11 @@ def insured_person_history(spark, lake):
 
 
 def flatten_consultations(spark, lake):
-    return st.write_flat_consultations(_t(spark, lake, "consultations"), _zone(spark, lake))
+    return st.write_consultations(_t(spark, lake, "consultations"), _zone(spark, lake), bridge=False)["consultations_flat"]
 
 
 def consultation_diagnoses(spark, lake):
-    st.write_flat_consultations(_t(spark, lake, "consultations"), _zone(spark, lake))
-    return st.write_consultation_diagnoses(_t(spark, lake, "consultations"), _zone(spark, lake))
+    return st.write_consultations(_t(spark, lake, "consultations"), _zone(spark, lake))["consultation_diagnoses"]
 
 
 def preprocess_consultations(spark, lake):
@@ -280,9 +279,7 @@ def icd_catalog(spark, lake):
 
 
 def icd_catalog_report(spark, lake):
-    report = st.read_icd_report(spark, _zone(spark, lake))
-    if report is None:
-        _catalog, report = st.write_icd_catalog(_t(spark, lake, "icd_catalog"), _t(spark, lake, "pathologies"), _zone(spark, lake))
+    _catalog, report = st.write_icd_catalog(_t(spark, lake, "icd_catalog"), _t(spark, lake, "pathologies"), _zone(spark, lake))
     return report
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +17,15 @@ from vitalake.operators.relational import filter_equals, union_all
 from vitalake.plans.claims import as_text, claim_parse_failures, clean_claims
 from vitalake.plans.consultations import (
     CONSULTATION_SCHEMA,
-    closure_parse_failures,
-    consultation_diagnoses,
+    diagnosis_rows,
+    failure_rows,
+    flat_rows,
     flatten_consultations,
     raw_consultations,
+    read_closures,
 )
 from vitalake.plans.crosswalk import catalog_size_report, icd_catalog, icd_pathology_crosswalk
+from vitalake.session import discard, store
 from vitalake.sources.catalog import Seed, ensure_database, load_seeds, materialize, read_named
 from vitalake.sources.csv import read_csv, text_schema, write_csv
 from vitalake.sources.jdbc import read_jdbc, write_jdbc
@@ -36,25 +38,25 @@ def write_dataset(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_flat_consultations(consultations: DataFrame, zone_dir: str) -> DataFrame:
-    """Flat consultations to ``<zone>/consultations_flat``, bad closures to the quarantine."""
-    flat = write_dataset(flatten_consultations(consultations), f"{zone_dir}/consultations_flat")
-    write_dataset(closure_parse_failures(consultations), f"{zone_dir}/consultations_quarantine")
-    return flat
+def write_consultations(consultations: DataFrame, zone_dir: str, bridge: bool = True) -> dict[str, DataFrame]:
+    """Flat consultations, then the quarantine of bad closures, then the diagnosis ``bridge``, each to its folder.
 
-
-def write_consultation_diagnoses(consultations: DataFrame, zone_dir: str) -> DataFrame:
-    return write_dataset(consultation_diagnoses(consultations), f"{zone_dir}/consultation_diagnoses")
+    Closure notes are parsed once; all datasets are written from what that gave.
+    """
+    read = store(read_closures(consultations), "closures")
+    parts = {"consultations_flat": flat_rows(read), "consultations_quarantine": failure_rows(read)}
+    if bridge:
+        parts["consultation_diagnoses"] = diagnosis_rows(read)
+    written = {name: write_dataset(part, f"{zone_dir}/{name}") for name, part in parts.items()}
+    discard(read)
+    return written
 
 
 def preprocess_consultations(consultations: DataFrame, zone_dir: str) -> DataFrame:
-    """Flat consultations first, then the diagnosis bridge; rows written per dataset."""
-    flat = write_flat_consultations(consultations, zone_dir)
-    bridge = write_consultation_diagnoses(consultations, zone_dir)
-    return union_all(
-        flat.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("consultations_flat").alias("dataset"), "rows"),
-        bridge.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("consultation_diagnoses").alias("dataset"), "rows"),
-    )
+    """Write the consultation datasets and report the rows of the flat table and of the bridge."""
+    written = write_consultations(consultations, zone_dir)
+    counts = [written[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows") for name in ("consultations_flat", "consultation_diagnoses")]
+    return union_all(*counts)
 
 
 def write_clean_claims(claims: DataFrame, zone_dir: str) -> DataFrame:
@@ -70,14 +72,6 @@ def write_icd_catalog(raw_icd: DataFrame, pathologies: DataFrame, zone_dir: str)
     return catalog, write_dataset(catalog_size_report(catalog, pathologies), f"{zone_dir}/cat_cie_10_report")
 
 
-def read_icd_report(spark: SparkSession, zone_dir: str) -> DataFrame | None:
-    """The size report written with the ICD catalog, or None if it was not built yet."""
-    try:
-        return spark.read.parquet(f"{zone_dir}/cat_cie_10_report")
-    except AnalysisException:
-        return None
-
-
 def write_crosswalk(claims: DataFrame, pathologies: DataFrame, zone_dir: str, method: str = "indel") -> DataFrame:
     name = "cie10_to_pathology_mapping" if method == "indel" else f"cie10_to_pathology_mapping_{method}"
     return write_dataset(icd_pathology_crosswalk(claims, pathologies, method=method), f"{zone_dir}/{name}")
@@ -164,9 +158,10 @@ def refresh_lake(tables: Mapping[str, DataFrame], lake: str) -> DataFrame:
     """
     zone = f"{lake}/preprocessed"
     seeds = seed_bronze_tables(tables, location=f"{lake}/warehouse/bronze.db").select(F.col("table_name").alias("dataset"), "rows")
+    consultations = write_consultations(tables["consultations"], zone)
     written = {
-        "consultations_flat": write_flat_consultations(tables["consultations"], zone),
-        "consultation_diagnoses": write_consultation_diagnoses(tables["consultations"], zone),
+        "consultations_flat": consultations["consultations_flat"],
+        "consultation_diagnoses": consultations["consultation_diagnoses"],
         "clean_claims": write_clean_claims(tables["claims"], zone),
         "icd_catalog": write_icd_catalog(tables["icd_catalog"], tables["pathologies"], zone)[0],
         "icd_pathology_crosswalk": write_crosswalk(tables["claims"], tables["pathologies"], zone),

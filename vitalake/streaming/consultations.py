@@ -1,8 +1,8 @@
 """Consultation preprocessing as a stream: flat table, diagnosis bridge and quarantine.
 
 Raw consultation files landing in a folder are read with Structured
-Streaming. Each micro-batch is flattened, exploded and screened exactly as
-the batch jobs do, and written to three sinks. Progress lives in the
+Streaming. The closure notes of each micro-batch are parsed once, exactly as
+the batch jobs do, and the result is written to three sinks. Progress lives in the
 checkpoint; a batch writes to its own ``batch_id=<n>`` folder in overwrite
 mode, so a batch that is replayed after a stop replaces its earlier partial
 output. Nothing is lost or doubled across stops and restarts.
@@ -15,9 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitalake.plans.consultations import (
     CONSULTATION_SCHEMA,
-    closure_parse_failures,
-    consultation_diagnoses,
-    flatten_consultations,
+    diagnosis_rows,
+    failure_rows,
+    flat_rows,
+    read_closures,
 )
 
 SINKS = ("consultations_flat", "consultation_diagnoses", "consultations_quarantine")
@@ -25,17 +26,17 @@ SINKS = ("consultations_flat", "consultation_diagnoses", "consultations_quaranti
 
 def _batch_writer(sink_dir: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        read = read_closures(batch).persist()
         try:
             outputs = {
-                "consultations_flat": flatten_consultations(batch),
-                "consultation_diagnoses": consultation_diagnoses(batch),
-                "consultations_quarantine": closure_parse_failures(batch),
+                "consultations_flat": flat_rows(read),
+                "consultation_diagnoses": diagnosis_rows(read),
+                "consultations_quarantine": failure_rows(read),
             }
             for name in SINKS:
                 outputs[name].write.mode("overwrite").parquet(f"{sink_dir}/{name}/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            read.unpersist()
 
     return write_batch
 
