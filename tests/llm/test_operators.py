@@ -1,7 +1,9 @@
 import re
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from vitalake.llm import decontamination, language, licenses, mixing, quality, rules, secrets, sharding, simhash
@@ -72,6 +74,16 @@ def test_secrets_equal_regular_expressions(spark, odd, empty):
     assert secrets.find_secrets(empty).count() == 0
 
 
+def test_many_secrets_in_one_text(spark):
+    # A list of checksums, made up for the test.
+    text = "\n".join(f"{i:032x} file{i}" for i in range(400_000))
+    df = spark.createDataFrame([(text,)], "text string").repartition(1)
+    start = time.monotonic()
+    (found,) = secrets.find_secrets(df).select(F.transform("secrets", lambda s: s["start"])).first()
+    assert found == [m.start() for m in re.finditer("[0-9a-f]{32,}", text)]
+    assert time.monotonic() - start < 120  # work that grows with the square would take over an hour
+
+
 def test_rule_counts_and_hosts(spark, odd, empty):
     text = "a b c d e f g h a b c d e f g h\n#x#\n#x#\n \n \n"
     r = rules.count_text(spark.createDataFrame([(text,)], "text string")).first()

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOST_STRINGS = 64
+BLOCK = 128
 
 
 @dataclass(frozen=True)
@@ -98,24 +99,24 @@ def _all(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conditions, F.lit(True))
 
 
-def _matches(text: Column, number: int, rule: Rule) -> Column:
-    """Place of each match: ``start``, the ``rule``'s number, ``end``, its ``kind``; in code points.
-
-    The expression cuts the text into what is between the matches and the matches
-    themselves; adding up their lengths gives the places.
-    """
+def _lengths(text: Column, rule: Rule) -> Column:
+    """For each match the length of the ``gap`` before it and its own, and whether it ``counts``."""
     pieces = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)).alias("match"),
                           F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)).alias("part"))
-    none = F.array().cast("array<struct<start:int,rule:int,end:int,kind:string>>")
+    # The text after the last match is a gap without a match.
+    return F.transform(F.filter(pieces, lambda p: p["match"].isNotNull()), lambda p: F.struct(
+        F.length(p["gap"]).alias("gap"), F.length(p["match"]).alias("match"), (F.length(p["part"]) >= rule.least).alias("counts")))
 
-    def add(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["gap"])
-        end = start + F.length(piece["match"])
-        span = F.struct(start.alias("start"), F.lit(number).alias("rule"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        return F.struct(end.alias("at"), F.when(F.length(piece["part"]) >= rule.least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(none)
+#: The place of a match is the sum of all lengths before it. An array that grows in the state of
+#: an aggregation is copied at every step, so the sums are taken in three steps that keep only a
+#: number: of each block of matches, over the blocks before, and within a block. The sums of blocks
+#: are the argument of a function, as the optimizer would else compute them for every block.
+_BLOCKS = f"transform(sequence(0, cast((size(m{{i}}) - 1) div {BLOCK} as int)), b -> slice(m{{i}}, b * {BLOCK} + 1, {BLOCK}))"
+_SUMS = "transform(b{i}, block -> aggregate(block, 0, (n, x) -> n + x.gap + x.match))"
+_SPANS = """transform(filter(flatten(transform(array(s{i}), sums -> transform(b{i}, (block, b) -> transform(array(aggregate(slice(sums, 1, b), 0, (n, x) -> n + x)), base ->
+    transform(block, (x, i) -> struct(base + x.gap + aggregate(slice(block, 1, i), 0, (n, y) -> n + y.gap + y.match) as start, x.match, x.counts)))[0]))[0]), x -> x.counts),
+    x -> struct(x.start as start, {i} as rule, x.start + x.match as end, '{kind}' as kind))"""
 
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
@@ -130,13 +131,18 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: st
     place = {t: f"t{i}" for i, t in enumerate(trigrams)}
     rows = documents.select(F.struct("*").alias("row"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     low = rows.select("row", "text", F.lower("text").alias("low"))
-    index = low.select("row", "text", F.struct(F.lit(True).alias("any"), *[F.contains("low", F.lit(t)).alias(place[t]) for t in trigrams]).alias("posting"))
-    found = []
+    found = low.select("row", "text", F.struct(F.lit(True).alias("any"), *[F.contains("low", F.lit(t)).alias(place[t]) for t in trigrams]).alias("posting"))
+    matches = []
     for number, (rule, query) in enumerate(zip(rules, queries, strict=True)):
         candidate = _all([_any([_all([F.col("posting")[place[t]] for t in sorted(s)]) for s in entry]) for entry in query])
-        found.append(F.when(candidate, _matches(F.col("text"), number, rule)).otherwise(F.array()))
+        matches.append(F.when(candidate & F.col("text").rlike(rule.pattern), _lengths(F.col("text"), rule)).alias(f"m{number}"))
+    found = found.select("row", *matches)
+    each = range(len(rules))
+    found = found.select("row", *[F.expr(f"{_BLOCKS.format(i=i)} as b{i}") for i in each])
+    found = found.select("row", *[f"b{i}" for i in each], *[F.expr(f"{_SUMS.format(i=i)} as s{i}") for i in each])
+    spans = [F.expr(f"coalesce({_SPANS.format(i=i, kind=rule.kind)}, array())") for i, rule in enumerate(rules)]
     keep = [F.col("row")[c].alias(c) for c in documents.columns if c != "secrets"]
-    return index.select(*keep, F.sort_array(F.concat(*found)).alias("secrets"))
+    return found.select(*keep, F.sort_array(F.concat(*spans)).alias("secrets"))
 
 
 def list_spans(secrets: Column) -> Column:
