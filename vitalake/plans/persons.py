@@ -73,6 +73,18 @@ def _first_days(visits: DataFrame, persons: DataFrame, keys: list[str]) -> DataF
     return rows.groupBy(*keys, "id").agg(F.min("day").alias("day")).select(*keys, "day", F.lit(1).alias("change"))
 
 
+def pathologies_of_claims(claims: DataFrame, pathologies: DataFrame) -> DataFrame:
+    """Each claimed ``DIAGNOSIS`` with the ``pathology_name`` most similar to it and the ``similarity``, stored.
+
+    A diagnosis without any similar name, or whose match was judged wrong on review, has no row.
+    """
+    pathologies = pathologies.groupBy("id").agg(F.min("name").alias("name"))  # a repeated entry must not repeat claims
+    names = claims.select("DIAGNOSIS").where(F.col("DIAGNOSIS").isNotNull() & ~F.col("DIAGNOSIS").isin(*REJECTED_DIAGNOSES)).distinct()
+    named = pathologies.select(F.col("id").alias("match_ord"), F.col("name").alias("pathology_name"))
+    matched = best_match(names, "DIAGNOSIS", pathologies, "name", "id").join(named, "match_ord")
+    return store(matched.select("DIAGNOSIS", "pathology_name", "similarity"), "matches")
+
+
 def claims_diagnosed_before(claims: DataFrame, certificates: DataFrame, consultations: DataFrame, pathologies: DataFrame) -> DataFrame:
     """Every claim with its most similar pathology and whether earlier consultations had diagnosed it.
 
@@ -80,11 +92,8 @@ def claims_diagnosed_before(claims: DataFrame, certificates: DataFrame, consulta
     occurrence, ``diagnosed_before`` those among them with a diagnosis of that pathology's
     name. A diagnosis whose matches were judged wrong on review has no pathology.
     """
-    pathologies = pathologies.groupBy("id").agg(F.min("name").alias("name"))  # a repeated entry must not repeat claims
-    names = claims.select("DIAGNOSIS").where(F.col("DIAGNOSIS").isNotNull() & ~F.col("DIAGNOSIS").isin(*REJECTED_DIAGNOSES)).distinct()
-    named = pathologies.select(F.col("id").alias("pathology"), F.col("name").alias("pathology_name"))
-    matched = best_match(names, "DIAGNOSIS", pathologies, "name", "id").withColumnRenamed("match_ord", "pathology").join(named, "pathology")
-    matched = store(matched.select("DIAGNOSIS", "pathology_name", "similarity"), "matches")
+    matched = pathologies_of_claims(claims, pathologies)
+    named = pathologies.select(F.col("id").alias("pathology"), F.col("name").alias("pathology_name")).distinct()
     typed = clean_claims(claims).withColumnsRenamed({"NumCertificado": "number", "FECHA_OCURRIDO": "day"})
     typed = typed.select("SINIESTRO", "CIE10", "DIAGNOSIS", "number", "day").join(matched, "DIAGNOSIS", "left")
     persons = persons_by_number(certificates)
@@ -118,3 +127,94 @@ def insured_person_history(certificates: DataFrame, policy_terms: DataFrame, con
     count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
     return out.select("id", count("terms"), count("consultations"), count("diagnoses"), "first_consultation", "last_consultation",
                       count("claims"), F.coalesce("paid", F.lit(0)).cast("decimal(28,2)").alias("paid"))
+
+
+def coverage_periods(policy_terms: DataFrame) -> DataFrame:
+    """The unbroken periods in which each person is covered, how many terms make them up and the gap before each.
+
+    Terms that overlap or follow each other on the next day share a period. A term without an
+    end is open, and so is its period: ``period_end`` is null. Terms with an invalid date, or
+    that end before they start, cover nothing. Repeated rows change nothing.
+    """
+    open_end = F.col("fecha_fin_periodo").isNull()
+    end = F.when(open_end, F.to_date(F.lit("9999-12-31"))).otherwise(parse_iso_date("fecha_fin_periodo", "null"))
+    terms = policy_terms.select("certificate_number", "id", parse_iso_date("fecha_inicio_vigencia", "null").alias("start"), end.alias("end"), open_end.alias("open"))
+    terms = terms.where("start <= end and certificate_number is not null")
+    # One row for each first day keeps a person with very many terms to as many rows as there are days.
+    days = terms.groupBy("certificate_number", "start").agg(F.max("end").alias("end"), F.max("open").alias("open"))
+    person = Window.partitionBy("certificate_number").orderBy("start")
+    before = F.max("end").over(person.rowsBetween(Window.unboundedPreceding, -1))
+    first = F.coalesce(F.col("start") > F.date_add(before, 1), F.lit(False)).cast("int")
+    days = days.withColumn("first", first).withColumn("period", F.sum("first").over(person))
+    ids = terms.select("certificate_number", "start", "id").distinct().join(days.select("certificate_number", "start", "period"), ["certificate_number", "start"])
+    ids = ids.groupBy("certificate_number", "period").agg(F.count_distinct("id").alias("terms"))
+    periods = days.groupBy("certificate_number", "period").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max("open").alias("open"))
+    gap = F.datediff("start", F.lag("end").over(person)) - 1
+    return periods.join(ids, ["certificate_number", "period"]).select(
+        "certificate_number", F.col("start").alias("period_start"), F.when(~F.col("open"), F.col("end")).alias("period_end"), "terms", gap.alias("gap_days"))
+
+
+def consultation_follow_ups(consultations: DataFrame) -> DataFrame:
+    """Consultations that left something for the next one, with the person's next day of consultation.
+
+    Any later consultation of the same person counts, whatever its specialty. Rows repeated
+    whole count once. Without a valid date or person there is no next one.
+    """
+    once = raw_consultations(consultations).distinct()
+    day = parse_iso_date("fecha_consulta", "null").alias("consulted_on")
+    visits = once.select("certificate_number", day).dropna().distinct()
+    following = visits.withColumn("next_consultation", F.lead("consulted_on").over(Window.partitionBy("certificate_number").orderBy("consulted_on")))
+    pending = read_closures(once).where("day_note_next_consultation_pending != ''").select(
+        F.col("id").alias("consultation_id"), "certificate_number", day, F.col("day_note_next_consultation_pending").alias("pending"), F.col("pause_consultations").alias("paused"))
+    return pending.join(following, ["certificate_number", "consulted_on"], "left").select(
+        "consultation_id", "certificate_number", "consulted_on", "pending", "paused", "next_consultation", F.datediff("next_consultation", "consulted_on").alias("days"))
+
+
+def pathology_burden(pathologies: DataFrame, consultations: DataFrame, claims: DataFrame) -> DataFrame:
+    """For each name in the pathology catalog, the consultations and persons diagnosed with it, and its claims.
+
+    A claim belongs to the name most similar to its diagnosis. Entries that share a name are
+    one pathology, and rows repeated whole count once.
+    """
+    named = pathologies.select(F.col("id").alias("diagnosis"), F.col("name").alias("pathology_name")).dropna().distinct()
+    found = diagnosis_rows(read_closures(consultations), ("id", "certificate_number")).join(named, "diagnosis")
+    found = found.groupBy("pathology_name").agg(F.count_distinct("id").alias("consultations"), F.count_distinct("certificate_number").alias("persons"))
+    paid = clean_claims(as_text(claims).distinct()).join(pathologies_of_claims(claims, pathologies), "DIAGNOSIS")
+    paid = paid.groupBy("pathology_name").agg(F.count_distinct("SINIESTRO").alias("claims"), F.sum("PAGOS").alias("paid"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return named.select("pathology_name").distinct().join(found, "pathology_name", "left").join(paid, "pathology_name", "left").select(
+        "pathology_name", count("consultations"), count("persons"), count("claims"), F.coalesce("paid", F.lit(0)).cast("decimal(28,2)").alias("paid"))
+
+
+def _age_allows(limit: str, lowest: bool):
+    """Whether the age on ``day`` of a person born on ``born`` keeps a limit such as ``018A`` (years) or ``028D`` (days)."""
+    number = F.regexp_extract(limit, "^([0-9]{3})[AD]$", 1).try_cast("int")
+    ymd = lambda c: F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)
+    age = F.when(F.endswith(F.col(limit), F.lit("A")), F.floor((ymd("day") - ymd("born")) / 10000)).otherwise(F.datediff("day", "born"))
+    return F.coalesce(age >= number if lowest else age <= number, F.lit(True))
+
+
+def claims_icd_check(claims: DataFrame, icd_catalog: DataFrame, certificates: DataFrame) -> DataFrame:
+    """Every claim with its code in the ICD catalog, whether the name agrees and whether the patient can have it.
+
+    ``catalog_code`` is null for codes that the catalog lacks, and the verdicts with it.
+    ``patient_allowed`` asks for one entry of the code whose limits of sex and age allow one
+    of the persons with the claim's number; it is null if there is none. Values that are
+    missing or unknown restrict nothing.
+    """
+    clean = clean_claims(claims)
+    code = F.upper(F.regexp_replace("CIE10", r"[\s.]", ""))
+    rows = clean.select("SINIESTRO", "CIE10", "DIAGNOSIS", F.when(F.length(code) == 3, F.concat(code, F.lit("X"))).otherwise(code).alias("code"),
+                        F.trim("DIAGNOSIS").alias("said"), F.col("NumCertificado").alias("number"), F.col("FECHA_OCURRIDO").alias("day"))
+    entries = icd_catalog.withColumnRenamed("CATALOG_KEY", "code")
+    known = entries.select("code").distinct().withColumn("known", F.lit(True))
+    names = entries.select("code", F.trim("NOMBRE").alias("said")).dropna().distinct().withColumn("agrees", F.lit(True))
+    limits = entries.select("code", "LSEX", "LINF", "LSUP").distinct()
+    patients = certificates.select(F.col("numero_certificado").cast("long").alias("number"), F.upper(F.trim("sexo")).alias("sex"), parse_iso_date("fecha_nacimiento", "null").alias("born")).distinct()
+    sex = ~F.coalesce(((F.col("LSEX") == "HOMBRE") & (F.col("sex") == "F")) | ((F.col("LSEX") == "MUJER") & (F.col("sex") == "M")), F.lit(False))
+    asked = rows.select("code", "number", F.coalesce("day", F.to_date(F.lit("0001-01-01"))).alias("on")).distinct().withColumn("day", F.when(F.col("on") > "0001-01-01", F.col("on")))
+    allowed = asked.join(patients, "number").join(limits, "code").groupBy("code", "number", "on").agg(
+        F.max(sex & _age_allows("LINF", True) & _age_allows("LSUP", False)).alias("patient_allowed"))
+    out = rows.withColumn("on", F.coalesce("day", F.to_date(F.lit("0001-01-01")))).join(known, "code", "left").join(names, ["code", "said"], "left").join(allowed, ["code", "number", "on"], "left")
+    return out.select("SINIESTRO", "CIE10", "DIAGNOSIS", F.when(F.col("known"), F.col("code")).alias("catalog_code"),
+                      F.when(F.col("known"), F.coalesce("agrees", F.lit(False))).alias("name_agrees"), "patient_allowed")

@@ -90,6 +90,22 @@ def insured_person_history(spark, lake):
     )
 
 
+def coverage_periods(spark, lake):
+    return pe.coverage_periods(_t(spark, lake, "policy_terms"))
+
+
+def consultation_follow_ups(spark, lake):
+    return pe.consultation_follow_ups(_t(spark, lake, "consultations"))
+
+
+def pathology_burden(spark, lake):
+    return pe.pathology_burden(_t(spark, lake, "pathologies"), _t(spark, lake, "consultations"), _t(spark, lake, "claims"))
+
+
+def claims_icd_check(spark, lake):
+    return pe.claims_icd_check(_t(spark, lake, "claims"), _t(spark, lake, "icd_catalog"), _t(spark, lake, "certificates"))
+
+
 # Consultations
 
 
