@@ -159,7 +159,10 @@ def test_licenses_in_any_wording_and_place(spark):
     model = licenses.fit_licenses(spark.createDataFrame([(i, prose(60)) for i in range(400)], "doc_id long, text string"))
     said = [("SPDX-License-Identifier: GPL-2.0-only", ["gpl"]), ("Licensed under CC BY 3.0", ["cc"]), ("Shipped under the MIT License", ["mit"]), ("Released under the GNU General Public License, version 2", ["gpl"]),
             ("SPDX-License-Identifier: LGPL-3.0-only", ["lgpl"]), ("Licensed under either of the Apache License, Version 2.0 or the MIT license", ["apache", "mit"]),
-            (f"Released under the MIT License. {prose(300)} Distributed under the Apache License, Version 2.0", ["apache", "mit"]), (prose(400), []), ("He studied at MIT and moved to Boston", [])]
+            (f"Released under the MIT License. {prose(300)} Distributed under the Apache License, Version 2.0", ["apache", "mit"]), (prose(400), []), ("He studied at MIT and moved to Boston", []),
+            ("study at Harvard or MIT next year", []), ("research under MIT professors", []), ("played under the BSD banner", []), ("The MIT license plate was stolen", []), ("an interview with Mozilla engineers", []),
+            ("Distributed under the Boost Software License, Version 1.0", ["boost"]), ("This program is made available under the terms of the Eclipse Public License 2.0", ["epl"]),
+            ("licensed under the GNU Affero General Public License v3", ["agpl"]), ("This work is released into the public domain", ["public domain"]), ("The code is MIT licensed", ["mit"])]
     rows = [(text, want) for text, want in said] + [(f"{prose(203)} {text} {prose(300)}", want) for text, want in said]
     got = by_key(licenses.scan_licenses(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string"), model))
     assert [(text, got[i]["licenses"]) for i, (text, _) in enumerate(rows)] == rows

@@ -4,8 +4,9 @@ Every line of every text is classified in overlapping windows of some words, so
 counts the same in a short line and in a text without line breaks. The classifier is a multinomial
 logistic regression on hashed word pairs and single words. Its examples are notices in
 many wordings, embedded at random, against text of the corpus itself, which teaches the
-class of everything else. Where it sees a notice, every family counts whose name or
-identifier stands there, or most of a sentence of whose licence text does.
+class of everything else, and against names of licences that grant nothing. A family counts
+where it is likelier than everything else and its name or identifier stands there, or most of a
+sentence of its licence text.
 """
 
 from __future__ import annotations
@@ -27,32 +28,44 @@ SPANS = (2, 4)
 LONGEST = STEP * SPANS[-1]
 #: What names a family. Names that are also plain words count only beside others.
 NAMES = {
+    "agpl": ["GNU Affero General Public License", "Affero General Public License", "Affero GPL", "AGPL", "AGPLv3"],
     "apache": ["Apache License", "Apache Licence", "Apache Software License", "Apache Public License", "Apache 2.0", "Apache v2", "Apache 2 License", "ASL 2.0", "Apache licensed", "apache.org/licenses"],
     "bsd": ["BSD License", "BSD Licence", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "2-Clause BSD", "3-Clause BSD", "0BSD", "BSD-style License", "New BSD", "Modified BSD", "Simplified BSD",
             "BSD licensed", "License BSD", "Identifier BSD", "under BSD", "under the BSD", "or BSD"],
+    "boost": ["Boost Software License", "Boost License", "BSL 1.0", "boost.org/LICENSE"],
     "cc": ["Creative Commons", "CC BY", "CC0", "creativecommons.org"],
+    "epl": ["Eclipse Public License", "Eclipse Public Licence", "EPL", "eclipse.org/legal"],
     "gpl": ["GNU General Public License", "GNU General Public Licence", "GNU Public License", "the General Public License", "GNU GPL", "GPL", "GPLv2", "GPLv3"],
     "isc": ["ISC License", "ISC Licence", "ISC licensed", "License ISC", "Licenses ISC", "Identifier ISC", "under ISC", "under the ISC", "or ISC"],
     "lgpl": ["Lesser General Public License", "Lesser General Public Licence", "Library General Public License", "Lesser GPL", "LGPL", "LGPLv2", "LGPLv3"],
     "mit": ["MIT License", "MIT Licence", "MIT/X11", "MIT licensed", "MIT-style License", "License MIT", "Licenses MIT", "Identifier MIT", "under MIT", "under the MIT", "or MIT"],
     "mpl": ["Mozilla Public License", "Mozilla Public Licence", "MPL", "MPLv2"],
+    "public domain": ["public domain", "Unlicense", "unlicense.org"],
 }
 #: Names as notices use them, to learn from.
 TITLES = {
+    "agpl": ["GNU Affero General Public License", "GNU AGPL", "AGPL", "AGPLv3", "AGPL-3.0-only"],
     "apache": ["Apache License", "Apache-2.0", "Apache License, Version 2.0", "Apache Software License"],
     "bsd": ["BSD License", "BSD-2-Clause", "BSD 3-Clause License", "3-Clause BSD License", "BSD-3-Clause"],
+    "boost": ["Boost Software License", "Boost Software License, Version 1.0", "BSL-1.0", "Boost License"],
     "cc": ["CC BY", "CC BY-SA", "CC BY-NC", "CC BY-ND", "CC BY-NC-SA", "CC0", "Creative Commons Attribution", "Creative Commons Attribution-ShareAlike", "Creative Commons License"],
+    "epl": ["Eclipse Public License", "EPL", "EPL-2.0", "Eclipse Public License - v 2.0"],
     "gpl": ["GNU General Public License", "GNU GPL", "GPL", "GPLv2", "GPLv3", "GPL-2.0", "GPL-3.0-or-later"],
     "isc": ["ISC License", "ISC"],
     "lgpl": ["GNU Lesser General Public License", "GNU LGPL", "LGPL", "LGPLv3", "LGPL-2.1-or-later"],
     "mit": ["MIT License", "MIT", "MIT Licence"],
     "mpl": ["Mozilla Public License", "MPL", "MPL-2.0"],
+    "public domain": ["public domain", "Unlicense", "public domain dedication"],
 }
 VERSIONS = ["", "", "", " 2.0", " 3.0", " 4.0", ", version 2", ", Version 2.0", " version 3", " v2", " v. 2.0", " 4.0 International License", " or later", " and the {other}", " or the {other}", " OR {other}"]
 WORDINGS = ["Licensed under the {}", "Licensed under {}", "Released under the {}", "Released under {}", "Distributed under the {}", "Distributed under the terms of the {}", "Published under {}",
             "This project is licensed under the {}", "This work is licensed under a {}", "This program is free software under the terms of the {}", "is made available under the {}",
             "is subject to the terms of the {}", "Available under the {}", "Provided under the {}", "covered by the {}", "Dual licensed under the {}", "may be used under the {}", "SPDX-License-Identifier: {}",
-            "SPDX-License-Identifier: {}", "License: {}", "{}", "{}", "{}", "{} licensed", "Use of this source code is governed by a {}", "See the {} for more details", "You should have received a copy of the {}", "you can redistribute it and/or modify it under the {}"]
+            "SPDX-License-Identifier: {}", "License: {}", "{}", "{}", "{}", "{} licensed", "{} licensed", "_ is {} licensed", "_ _ {} licensed", "Use of this source code is governed by a {}", "See the {} for more details", "You should have received a copy of the {}", "Released into the {}", "dedicated to the {}", "you can redistribute it and/or modify it under the {}"]
+#: How text speaks of what shares a name with a licence. Blanks beside the name are filled with words of the corpus.
+MENTIONS = ["at {}", "{} professors", "under {} professors", "the {} campus", "{} students", "from {}", "of the {} team", "under the {} banner", "{} engineers", "a {} graduate", "the {} license plate", "went to {}",
+            "_ under {} _", "_ {} _", "_ under the {} _", "_ the {} _ _", "_ at {} or _", "_ or {} _", "{} next year", "joined {} in 1999", "the history of {}", "{} was founded"]
+BARE = ["MIT", "MIT", "MIT", "BSD", "ISC", "Apache", "Apache", "Boost", "Eclipse", "Mozilla", "EPL", "MPL", "GNU"]
 #: Sentences of licence texts, and of the notices they ask for, that do not name the licence.
 TEXTS = {
     "apache": ["you may not use this file except in compliance with the License",
@@ -63,9 +76,11 @@ TEXTS = {
             "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation",
             "may be used to endorse or promote products derived from this software without specific prior written permission"],
     "cc": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"],
+    "boost": ["Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"],
     "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
             "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
             "THE SOFTWARE IS PROVIDED AS IS AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE"],
+    "public domain": ["This is free and unencumbered software released into the", "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software"],
     "mit": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
             "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
             "THE SOFTWARE IS PROVIDED AS IS, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY"],
@@ -139,8 +154,8 @@ class LicenseModel:
     temperature: float
     notices: Notices
 
-    def find(self, cells: np.ndarray, start: np.ndarray, many: np.ndarray, least: float) -> list[tuple[int, int, int, float]]:
-        """Line, first word, end and probability of each window that is a notice with a probability of ``least``."""
+    def find(self, cells: np.ndarray, start: np.ndarray, many: np.ndarray, least: float) -> list[tuple[int, int, int, np.ndarray]]:
+        """Line, first word and end of each window where a family is likelier than everything else, and the probability of each beside that alone."""
         first, line = pieces(start, many)
         bounds = np.append(first, len(cells))
         total = np.zeros((len(first) + 1, self.weights.shape[1]))
@@ -150,9 +165,10 @@ class LicenseModel:
             one = at[(at + span <= line_end) | np.append(True, line[1:] != line[:-1])]  # a shorter line is one window
             end = np.minimum(one + span, line_end[one])
             size = bounds[end] - bounds[one]
-            chance = 1 - softmax(((total[end] - total[one]) / np.sqrt(2 * size)[:, None] + self.weights[-1]) / self.temperature)[:, 0]
-            seen = chance >= least
-            found += zip(line[one][seen].tolist(), bounds[one][seen].tolist(), bounds[end][seen].tolist(), chance[seen].tolist(), strict=True)
+            score = ((total[end] - total[one]) / np.sqrt(2 * size)[:, None] + self.weights[-1]) / self.temperature
+            chance = 1 / (1 + np.exp(np.clip(score[:, :1] - score[:, 1:], -50, 50)))
+            seen = (chance >= least).any(axis=1)
+            found += zip(line[one][seen].tolist(), bounds[one][seen].tolist(), bounds[end][seen].tolist(), chance[seen], strict=True)
         return found
 
 
@@ -171,17 +187,20 @@ def _examples(sample: list[str], rng: np.random.Generator) -> tuple[list[str], n
         at = rng.integers(0, max(1, len(words) - LONGEST + 1))
         return " ".join(words[at : at + LONGEST])
 
+    fill = lambda said: " ".join(rng.choice(filler) if w == "_" else w for w in said.split())
     texts = [part(t) for t in lines for _ in range(2)]
     classes = [0] * len(texts)
     titles = [t for own in TITLES.values() for t in own]
     for k, family in enumerate(("", *NAMES)):
-        for i in range(300):
-            if not family:
+        for i in range(300 if family else 2000):
+            if not family and i % 5 == 0:
                 said = rng.choice(OTHER)
+            elif not family:
+                said = fill(rng.choice(MENTIONS).format(rng.choice(BARE)))
             elif family in TEXTS and i % 3 == 0:
                 said = part(rng.choice(TEXTS[family]).split())
             else:
-                said = rng.choice(WORDINGS).format(rng.choice(TITLES[family]) + rng.choice(VERSIONS).format(other=rng.choice(titles)))
+                said = fill(rng.choice(WORDINGS).format(rng.choice(TITLES[family]) + rng.choice(VERSIONS).format(other=rng.choice(titles))))
             room = max(0, LONGEST - len(said.split())) if i % 2 else 0
             before = rng.integers(0, room + 1)
             texts.append(f"{around(before)} {said} {around(rng.integers(0, room - before + 1))}")
@@ -231,11 +250,13 @@ def scan_licenses(documents: DataFrame, model: LicenseModel, text: str = "text",
 
     Adds ``n_paragraphs``; ``licenses``, the families found, sorted; and ``notices``, for
     each family in each line its ``paragraph`` (lines with words, from 0), ``family``,
-    ``probability`` that a notice stands there, and ``similarity``: 1 if the family is named, else
+    ``probability`` of that family against no notice at all, and ``similarity``: 1 if the family is named, else
     the share of the closest sentence's five-word shingles. A line that names several
     families has a notice of each. Null and empty texts have no paragraphs. Known
     are the families of ``NAMES``, in English.
     """
+    place = {family: i for i, family in enumerate(NAMES)}
+
     def compute(texts: pa.Array) -> list[pa.Array]:
         data, offsets = buffer(texts)
         words = find_words(data, offsets, LETTERS)
@@ -244,8 +265,9 @@ def scan_licenses(documents: DataFrame, model: LicenseModel, text: str = "text",
         for p, a, b, chance in model.find(_cells(words), start, many, least_probability) if len(start) else ():
             t = text_of[p]
             for family, similarity in model.notices.confirm(words.hashes, a, b, words.bounds[t], words.bounds[t + 1]).items():
-                if similarity >= least_similarity:
-                    best[p, family] = max(best.get((p, family), (0.0, 0.0)), (similarity, chance))
+                likely = float(chance[place[family]])
+                if similarity >= least_similarity and likely >= least_probability:
+                    best[p, family] = max(best.get((p, family), (0.0, 0.0)), (similarity, likely))
         found = [[] for _ in range(len(texts))]
         for (p, family), (similarity, chance) in sorted(best.items()):
             t = text_of[p]
