@@ -129,12 +129,10 @@ def insured_person_history(certificates: DataFrame, policy_terms: DataFrame, con
                       count("claims"), F.coalesce("paid", F.lit(0)).cast("decimal(28,2)").alias("paid"))
 
 
-def coverage_periods(policy_terms: DataFrame) -> DataFrame:
-    """The unbroken periods in which each person is covered, how many terms make them up and the gap before each.
+def _covered_spells(policy_terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid terms, and for each person and first day of a term the last day reached and the number of its ``period``.
 
-    Terms that overlap or follow each other on the next day share a period. A term without an
-    end is open, and so is its period: ``period_end`` is null. Terms with an invalid date, or
-    that end before they start, cover nothing. Repeated rows change nothing.
+    Terms that overlap or follow each other on the next day share a period.
     """
     open_end = F.col("fecha_fin_periodo").isNull()
     end = F.when(open_end, F.to_date(F.lit("9999-12-31"))).otherwise(parse_iso_date("fecha_fin_periodo", "null"))
@@ -145,15 +143,70 @@ def coverage_periods(policy_terms: DataFrame) -> DataFrame:
     person = Window.partitionBy("certificate_number").orderBy("start")
     before = F.max("end").over(person.rowsBetween(Window.unboundedPreceding, -1))
     first = F.coalesce(F.col("start") > F.date_add(before, 1), F.lit(False)).cast("int")
-    days = days.withColumn("first", first).withColumn("period", F.sum("first").over(person))
+    return terms, days.withColumn("first", first).withColumn("period", F.sum("first").over(person))
+
+
+def _periods(days: DataFrame) -> DataFrame:
+    return days.groupBy("certificate_number", "period").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max("open").alias("open"))
+
+
+def coverage_periods(policy_terms: DataFrame) -> DataFrame:
+    """The unbroken periods in which each person is covered, how many terms make them up and the gap before each.
+
+    Terms that overlap or follow each other on the next day share a period. A term without an
+    end is open, and so is its period: ``period_end`` is null. Terms with an invalid date, or
+    that end before they start, cover nothing. Repeated rows change nothing.
+    """
+    terms, days = _covered_spells(policy_terms)
     ids = terms.select("certificate_number", "start", "id").distinct().join(days.select("certificate_number", "start", "period"), ["certificate_number", "start"])
     ids = ids.groupBy("certificate_number", "period").agg(F.count_distinct("id").alias("terms"))
-    periods = days.groupBy("certificate_number", "period").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max("open").alias("open"))
-    gap = F.datediff("start", F.lag("end").over(person)) - 1
-    return periods.join(ids, ["certificate_number", "period"]).select(
+    gap = F.datediff("start", F.lag("end").over(Window.partitionBy("certificate_number").orderBy("start"))) - 1
+    return _periods(days).join(ids, ["certificate_number", "period"]).select(
         "certificate_number", F.col("start").alias("period_start"), F.when(~F.col("open"), F.col("end")).alias("period_end"), "terms", gap.alias("gap_days"))
 
 
+def _insured_by_month(policy_terms: DataFrame) -> DataFrame:
+    """What changes in each month (counted from year 0) in which periods of cover start or end.
+
+    ``persons`` and ``whole`` (persons insured on all days) last until the next change;
+    ``days`` of months covered in part, and ``again``, persons counted twice because a
+    period ends and another starts, are those of the month alone. A period gives five rows
+    at most, however many months it lasts.
+    """
+    number = lambda day: F.year(day) * 12 + F.month(day) - 1
+    before = F.lag("last").over(Window.partitionBy("certificate_number").orderBy("start"))
+    periods = _periods(_covered_spells(policy_terms)[1]).withColumns({"first": number("start"), "last": number("end")}).withColumn("before", before)
+    longer = F.col("last") > F.col("first")
+    start_days = F.datediff(F.least("end", F.last_day("start")), "start") + 1
+    change = lambda month, persons=0, whole=0, days=0, again=0: F.struct(
+        month.alias("number"), *(F.lit(v).cast("long").alias(n) for n, v in zip(("persons", "whole", "days", "again"), (persons, whole, days, again), strict=True)))
+    first, last = F.col("first"), F.col("last")
+    changes = F.array(change(first, 1, 0, start_days, F.coalesce(F.col("before") == first, F.lit(False)).cast("int")), change(last + 1, -1),
+                      change(first + 1, 0, longer.cast("int")), change(last, 0, -longer.cast("int"), F.when(longer, F.dayofmonth("end")).otherwise(0)))
+    return periods.select(F.inline(changes)).groupBy("number").agg(*[F.sum(c).alias(c) for c in ("persons", "whole", "days", "again")])
+
+
+def claims_experience(claims: DataFrame, policy_terms: DataFrame) -> DataFrame:
+    """For each month, from the first claim to the last, the persons and days insured beside the claims and their cost.
+
+    Overlapping terms of a person count once. Claim movements repeated whole pay once, and
+    count whether or not their person is insured. Without a dated claim there is no month.
+    """
+    paid = clean_claims(as_text(claims).distinct()).where("FECHA_OCURRIDO is not null").groupBy(F.trunc("FECHA_OCURRIDO", "month").alias("start")).agg(
+        F.count_distinct("SINIESTRO").alias("claims"), F.sum("PAGOS").alias("paid"))
+    paid = store(paid, "paid")
+    months = paid.agg(F.min("start").alias("a"), F.max("start").alias("b")).where("a is not null").select(F.explode(F.expr("sequence(a, b, interval 1 month)")).alias("start"))
+    months = months.join(paid, "start", "left").withColumn("number", F.year("start") * 12 + F.month("start") - 1)
+    # From here on there is one row a month, so one task can add them up in order.
+    upto = lambda c: F.coalesce(F.sum(c).over(Window.orderBy("number")), F.lit(0))
+    here = lambda c: F.coalesce(c, F.lit(0))
+    out = months.join(_insured_by_month(policy_terms), "number", "full").withColumns({
+        "insured": upto("persons") - here("again"), "insured_days": upto("whole") * F.dayofmonth(F.last_day("start")) + here("days")}).where("start is not null")
+    total = here("paid").cast("decimal(28,2)")
+    return out.select((F.year("start") * 100 + F.month("start")).cast("int").alias("month"), "insured", "insured_days", here("claims").cast("long").alias("claims"),
+                      total.alias("paid"), F.when(F.col("insured") > 0, total.cast("double") / F.col("insured")).alias("paid_per_insured"))
+
+
 def consultation_follow_ups(consultations: DataFrame) -> DataFrame:
     """Consultations that left something for the next one, with the person's next day of consultation.
 

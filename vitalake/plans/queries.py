@@ -6,6 +6,8 @@ their output under the session's lake root (see ``vitalake.session``).
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalake import session
@@ -16,8 +18,13 @@ from vitalake.plans import integrity as ig
 from vitalake.plans import persons as pe
 from vitalake.plans import profiles as pr
 from vitalake.plans import reports as rp
+from vitalake.plans import sharing as sh
 from vitalake.plans import storage as st
 from vitalake.sources.tables import RAW_TABLES, read_table
+from vitalake.streaming import balances as sb
+
+#: Setting that holds the secret of the pseudonyms in shared copies. Spark hides the values of settings named so.
+SECRET_CONF = "spark.vitalake.pseudonym.secret"
 
 
 def _t(spark: SparkSession, lake: str, name: str) -> DataFrame:
@@ -90,6 +97,10 @@ def insured_person_history(spark, lake):
     )
 
 
+def claims_experience(spark, lake):
+    return pe.claims_experience(_t(spark, lake, "claims"), _t(spark, lake, "policy_terms"))
+
+
 def coverage_periods(spark, lake):
     return pe.coverage_periods(_t(spark, lake, "policy_terms"))
 
@@ -341,3 +352,17 @@ def claims_model_tests(spark, lake):
 
 def refresh_lake(spark, lake):
     return st.refresh_lake(_raw(spark, lake), session.lake_dir(spark, lake))
+
+
+def claims_stream_balances(spark, lake):
+    """Balances after one run of the stream over all claim files, with progress of its own."""
+    base = session.unique_path(spark, "claim-balances")
+    landing = f"{lake.rstrip('/')}/claims[.]parquet"  # a pattern may name one file, a plain path only a folder
+    sb.start_balance_stream(spark, landing, f"{base}/balances", f"{base}/progress").awaitTermination()
+    return spark.read.parquet(f"{base}/balances")
+
+
+def deidentify_lake(spark, lake):
+    """Copies under ``shared`` in the lake's output folder; without a secret in the settings, pseudonyms of this run alone."""
+    secret = spark.conf.get(SECRET_CONF, None) or secrets.token_hex(32)
+    return sh.deidentify_lake(_raw(spark, lake), secret, f"{session.lake_dir(spark, lake)}/shared")
