@@ -166,3 +166,17 @@ def test_licenses_in_any_wording_and_place(spark):
     rows = [(text, want) for text, want in said] + [(f"{prose(203)} {text} {prose(300)}", want) for text, want in said]
     got = by_key(licenses.scan_licenses(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string"), model))
     assert [(text, got[i]["licenses"]) for i, (text, _) in enumerate(rows)] == rows
+
+
+def test_crowded_anchors_are_split(spark):
+    rng = np.random.default_rng(8)
+    bits = np.unique(rng.integers(0, 1 << 14, 3000) << 46 | rng.integers(0, 4, 3000) << 30)  # all share the lowest part
+    points = spark.createDataFrame(list(zip(bits.tolist(), range(len(bits)), strict=True)), "fingerprint long, node long")
+    first, across, down = simhash._grids(points, 100)
+    assert (across * down).max() > 100 and len(np.unique(first)) == simhash.ANCHORS
+    close = np.bitwise_count(bits[:, None] ^ bits) <= 2
+    label = np.arange(len(bits))
+    simhash.unite(label, *np.nonzero(close))
+    for cell in (100, 10**6):
+        found = {r["node"]: r["component"] for r in simhash.connected_components(simhash.close_links(points, 2, cell)).collect()}
+        assert [found.get(k, k) for k in range(len(bits))] == label.tolist()

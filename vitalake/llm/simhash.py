@@ -8,6 +8,10 @@ words of a code: the first 15 bits must be a word of the Hamming code of that le
 which has a word within one bit (its covering radius) of any 15 bits, and the others
 are free. A fingerprint settles at its nearest anchor and visits every anchor within
 that radius plus the threshold of one bit, so each close pair meets at an anchor.
+
+There are at most ``ANCHORS`` anchors. Spark counts what comes to each, and a crowded one is
+laid out as a grid: its settled fingerprints are dealt to rows, its visitors to columns,
+and each cell is a task's work of bounded size. Every pair still meets in one cell.
 """
 
 from __future__ import annotations
@@ -22,12 +26,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from vitalake.llm.components import connected_components
-from vitalake.llm.words import map_texts
+from vitalake.llm.words import map_texts, mix
 from vitalake.session import store
 
 PARTS = ((0, 21), (21, 21), (42, 22))
 CODED = 15
 PAIRS_AT_ONCE = 1 << 20
+ANCHORS = 3 << 18
+CELL = 20_000
 
 
 def simhash(text: str | None, shingle: int = 4) -> bytes:
@@ -59,6 +65,13 @@ def fingerprints(documents: DataFrame, text: str = "text", keep: list[str] | Non
     return map_texts(documents, text, compute, "fingerprint long", documents.columns if keep is None else keep)
 
 
+def _number(word: np.ndarray, part: int) -> np.ndarray:
+    """Anchors counted from 0: the bits of a code word that check the others are left out."""
+    one = np.uint64
+    data = (word >> one(2) & one(1)) | (word >> one(4) & one(7)) << one(1) | (word >> one(8) & one(127)) << one(4)
+    return data | word >> one(CODED) << one(11) | one(part << 18)
+
+
 def _anchors(bits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
     """Rows of ``bits``, the anchor each goes to, and whether it settles there."""
     everyone = np.arange(len(bits))
@@ -69,25 +82,56 @@ def _anchors(bits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
             syndrome ^= ((own >> np.uint64(i)) & np.uint64(1)) * np.uint64(i + 1)
         flip = lambda k: np.where(k > 0, np.uint64(1) << (np.maximum(k, 1) - 1).astype(np.uint64), 0).astype(np.uint64)
         home = own ^ flip(syndrome)
-        tag = np.uint64(part << 22)
-        yield everyone, home | tag, True
-        yield everyone, home | tag, False
+        yield everyone, _number(home, part), True
+        yield everyone, _number(home, part), False
         for i in range(CODED, width):
-            yield everyone, (home ^ np.uint64(1 << i)) | tag, False
+            yield everyone, _number(home ^ np.uint64(1 << i), part), False
         for i in range(1, CODED + 1):
             other = syndrome ^ np.uint64(i)  # two flips, each pair once; a word of the code has no other within two bits
             at = np.flatnonzero((syndrome > 0) & (other > i))
-            yield at, (own[at] ^ np.uint64(1 << (i - 1)) ^ flip(other[at])) | tag, False
+            yield at, _number(own[at] ^ np.uint64(1 << (i - 1)) ^ flip(other[at]), part), False
 
 
-def _settle(batches):
+def _crowds(batches):
+    """How many fingerprints of a partition settle at each anchor, and how many visit it."""
+    total = np.zeros((2, ANCHORS), dtype=np.int64)
     for batch in batches:
-        bits, node = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        rows = list(_anchors(bits.view(np.uint64)))
-        at = np.concatenate([r[0] for r in rows])
-        yield pa.RecordBatch.from_arrays([
-            pa.array(np.concatenate([r[1] for r in rows]).astype(np.int32)), pa.array(bits[at]), pa.array(node[at]),
-            pa.array(np.repeat([r[2] for r in rows], [len(r[0]) for r in rows]))], names=["anchor", "bits", "node", "home"])
+        found = list(_anchors(batch.column(0).to_numpy().view(np.uint64)))
+        for home in (0, 1):
+            total[home] += np.bincount(np.concatenate([r[1] for r in found if r[2] == home]).astype(np.int64), minlength=ANCHORS)
+    at = np.flatnonzero(total.any(axis=0))
+    yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(total[1][at]), pa.array(total[0][at])], names=["anchor", "settled", "visits"])
+
+
+def _grids(points: DataFrame, cell: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each anchor its first cell, and how many rows and columns its grid has; one of each if it is not crowded."""
+    crowds = points.select("fingerprint").mapInArrow(_crowds, "anchor int, settled long, visits long").groupBy("anchor").agg(F.sum("settled").alias("settled"), F.sum("visits").alias("visits"))
+    crowded = crowds.where((F.col("settled") > cell) | (F.col("visits") > cell)).toArrow()  # ANCHORS rows at most
+    first, rows, columns = np.arange(ANCHORS), np.ones(ANCHORS, dtype=np.int64), np.ones(ANCHORS, dtype=np.int64)
+    at = crowded["anchor"].to_numpy()
+    rows[at], columns[at] = (np.maximum(1, -(-crowded[c].to_numpy() // cell)) for c in ("settled", "visits"))
+    cells = rows[at] * columns[at]
+    first[at] = ANCHORS + np.cumsum(cells) - cells
+    return first, rows, columns
+
+
+def _settle(grids):
+    def run(batches):
+        first, rows, columns = grids.value
+        for batch in batches:
+            bits, node = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            found = list(_anchors(bits.view(np.uint64)))
+            at, anchor = (np.concatenate([r[i] for r in found]).astype(np.int64) for i in (0, 1))
+            home = np.repeat([r[2] for r in found], [len(r[0]) for r in found])
+            times = np.where(home, columns[anchor], rows[anchor])
+            copy = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            at, anchor, home = (np.repeat(x, times) for x in (at, anchor, home))
+            wide = columns[anchor]
+            own = (mix(bits.view(np.uint64))[at] % np.where(home, rows[anchor], wide).astype(np.uint64)).astype(np.int64)
+            cell = first[anchor] + np.where(home, own * wide + copy, copy * wide + own)
+            yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(bits[at]), pa.array(node[at]), pa.array(home)], names=["cell", "bits", "node", "home"])
+
+    return run
 
 
 def unite(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -103,13 +147,13 @@ def unite(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             label[:] = label[label]
 
 
-def _compare(anchor: np.ndarray, bits: np.ndarray, node: np.ndarray, home: np.ndarray, distance: int) -> pa.RecordBatch:
-    """Links that join what is close at the same anchor; rows are sorted by anchor."""
+def _compare(cell: np.ndarray, bits: np.ndarray, node: np.ndarray, home: np.ndarray, distance: int) -> pa.RecordBatch:
+    """Links that join what is close in the same cell; rows are sorted by cell."""
     settled, visits = np.flatnonzero(home), np.flatnonzero(~home)
-    low = np.searchsorted(anchor[visits], anchor[settled])
-    many = np.searchsorted(anchor[visits], anchor[settled], side="right") - low
-    label, total = np.arange(len(anchor)), np.cumsum(many)
-    # A fingerprint has several rows here; those at the same anchor are joined through its visit there.
+    low = np.searchsorted(cell[visits], cell[settled])
+    many = np.searchsorted(cell[visits], cell[settled], side="right") - low
+    label, total = np.arange(len(cell)), np.cumsum(many)
+    # A fingerprint has several rows here; they name the same node, so links through any of them count.
     start = 0
     while start < len(settled):
         done = total[start - 1] if start else 0
@@ -124,11 +168,12 @@ def _compare(anchor: np.ndarray, bits: np.ndarray, node: np.ndarray, home: np.nd
     return pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[label[linked]])], names=["a", "b"])
 
 
-def close_links(points: DataFrame, distance: int = 4) -> DataFrame:
+def close_links(points: DataFrame, distance: int = 4, cell: int = CELL) -> DataFrame:
     """Links ``a``, ``b`` between nodes that connect all fingerprints within ``distance`` bits.
 
     ``points`` has distinct longs ``fingerprint`` with their ``node``. At each anchor
-    a chain of links is kept for each group, not all pairs. ``distance`` is at most 4,
+    a chain of links is kept for each group, not all pairs. An anchor to which more than
+    ``cell`` fingerprints come is split. ``distance`` is at most 4,
     for which the anchors are laid out.
     """
     if not 0 <= distance <= 4:
@@ -140,15 +185,16 @@ def close_links(points: DataFrame, distance: int = 4) -> DataFrame:
             new = [batch.column(0).to_numpy(), batch.column(1).to_numpy().view(np.uint64), batch.column(2).to_numpy(),
                    batch.column(3).to_numpy(zero_copy_only=False)]
             held = new if held is None else [np.concatenate(x) for x in zip(held, new, strict=True)]
-            whole = int(np.searchsorted(held[0], held[0][-1]))  # the last anchor may go on
+            whole = int(np.searchsorted(held[0], held[0][-1]))  # the last cell may go on
             if whole:
                 yield _compare(*(x[:whole] for x in held), distance)
                 held = [x[whole:] for x in held]
         if held is not None:
             yield _compare(*held, distance)
 
-    rows = points.select("fingerprint", "node").mapInArrow(_settle, "anchor int, bits long, node long, home boolean")
-    return rows.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "a long, b long")
+    grids = points.sparkSession.sparkContext.broadcast(_grids(points, cell))
+    rows = points.select("fingerprint", "node").mapInArrow(_settle(grids), "cell long, bits long, node long, home boolean")
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id", shingle: int = 4, distance: int = 4) -> DataFrame:
