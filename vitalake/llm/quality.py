@@ -92,7 +92,7 @@ def _rows(column: pa.Array) -> np.ndarray:
     return np.array(column.to_pylist(), dtype=np.float64).reshape(len(column), -1)
 
 
-def fit_quality(labelled: DataFrame, label: str = "quality", features: int = 256, width: float = 6.0, ridge: float = 0.3, parts: int = 32) -> QualityModel | None:
+def fit_quality(labelled: DataFrame, label: str = "quality", features: int = 256, width: float = 6.0, ridge: float = 0.3) -> QualityModel | None:
     """A model from rows with ``stats`` and a 0/1 ``label``; None without labelled rows.
 
     ``width`` is that of the Gaussian kernel in standard deviations. All rows count.
@@ -114,7 +114,7 @@ def fit_quality(labelled: DataFrame, label: str = "quality", features: int = 256
             cell = np.flatnonzero(np.triu(np.ones_like(total)))
             yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int32)), pa.array(total.ravel()[cell])], names=["cell", "value"])
 
-    table = rows.coalesce(parts).mapInArrow(products, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    table = rows.mapInArrow(products, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     n = features + 2
     total = np.zeros(n * n)
     total[table["cell"].to_numpy()] = table["value"].to_numpy()
