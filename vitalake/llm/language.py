@@ -109,16 +109,19 @@ class LanguageModel:
         return np.where(known, language, UNKNOWN), np.where(known, sure, 0.0)
 
 
-def fit_languages(documents: DataFrame, text: str = "text", language: str = "lang", sample_by: str = "doc_id", rows_each: int = 1000) -> LanguageModel | None:
+def fit_languages(documents: DataFrame, text: str = "text", language: str = "lang", sample_by: str = "doc_id", rows_each: int = 1000,
+                  rows_all: int = 20_000) -> LanguageModel | None:
     """A model from documents of known language; None if there are none.
 
-    Learns from about ``rows_each`` documents of each language, drawn by a hash of the
-    column ``sample_by``, so the driver holds a bounded table whatever the corpus.
+    Learns from about ``rows_each`` documents of each language, fewer if that would be more
+    than ``rows_all`` together, drawn by a hash of the column ``sample_by``. So the driver
+    holds a bounded table (8 kB a document) whatever the corpus and its languages.
     """
     known = documents.where(F.col(language).isNotNull() & F.col(text).isNotNull())
     counts = {r[0]: r[1] for r in known.groupBy(language).count().collect()}
     if not counts:
         return None
+    rows_each = min(rows_each, rows_all / len(counts))
     share = F.pmod(F.xxhash64(sample_by), F.lit(1 << 30)) / (1 << 30)
     drawn = known.where(share < F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, rows_each / n)])[F.col(language)])
     rows = map_texts(drawn, text, lambda texts: [pa.array([r.tobytes() for r in sequences(texts)], pa.binary())], "cells binary", [language]).toArrow()
