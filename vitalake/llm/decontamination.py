@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.llm.words import LETTERS, buffer, find_words, map_texts
-from vitalake.session import discard, store
+from vitalake.session import store
 
 FOUND = "n_words long, n_hit long, hit_ranges array<int>, items array<string>"
 
@@ -126,8 +126,7 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, size: int =
         held.destroy()
     # A document has a mark for each part of the benchmark at most.
     found = reduce(DataFrame.union, marks).groupBy("row").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("hit_ranges", "items")])
-    found = store(rows.join(found, "row", "left").withColumns({c: F.coalesce(c, F.array()) for c in ("hit_ranges", "items")}), "marked")
-    discard(rows, *marks)
+    found = rows.join(found, "row", "left").withColumns({c: F.coalesce(c, F.array()) for c in ("hit_ranges", "items")})
     kept = [c for c in keep if c not in ("n_words", "n_hit", "hit_ranges", "items")]
     return map_texts(found, names[text], _scan(windows_of(None)), FOUND, [names[c] for c in kept], ["hit_ranges", "items"]).toDF(*kept, "n_words", "n_hit", "hit_ranges", "items")
 
