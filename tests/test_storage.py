@@ -1,6 +1,8 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from tests.conftest import rows_of
 from vitalake.plans import queries as q
 from vitalake.plans.storage import claims_csv_roundtrip, consultations_csv_roundtrip, seed_bronze_tables
@@ -33,6 +35,16 @@ def test_consultations_csv_roundtrip_is_exact(spark, sf01):
     assert rows_of(consultations_csv_roundtrip(cons, path)) == rows_of(cons)
 
 
+def test_large_export_is_read_by_several_tasks(spark, tmp_path):
+    # Made-up notes that span lines, all written by one task.
+    note = F.format_string('{"patientGoal": "walk; %d"\n}', "id")
+    cons = spark.range(0, 120_000, 1, 1).select("id", F.col("id").alias("certificate_number"), F.lit("2024-01-01").alias("fecha_consulta"),
+                                                F.lit(None).cast("string").alias("specialty"), note.alias("closure"))
+    back = consultations_csv_roundtrip(cons, str(tmp_path / "export"))
+    assert max(r["count"] for r in back.groupBy(F.input_file_name()).count().collect()) <= 50_000
+    assert rows_of(back) == rows_of(cons)
+
+
 def test_seeds_replace_on_rerun(spark, sf01):
     tables = {n: read_table(spark, sf01, n) for n in ("certificates", "claims", "pathologies", "policy_terms", "consultations")}
     loc = tempfile.mkdtemp(prefix="bronze-")

@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: Records in a file at most. A file whose cells may span lines is read by one task.
+FILE_RECORDS = 50_000
+
 
 def _dialect(sep: str, line_sep: str | None, writing: bool) -> dict[str, str]:
     options = {
@@ -44,8 +47,11 @@ def write_csv(
     line_sep: str = "\r\n",
     mode: str = "overwrite",
 ) -> None:
-    """Write ``df`` as a CSV dataset (a folder of part files), replacing earlier output."""
-    df.write.mode(mode).options(**_dialect(sep, line_sep, writing=True)).csv(path)
+    """Write ``df`` as a CSV dataset (a folder of part files), replacing earlier output.
+
+    A file holds ``FILE_RECORDS`` records at most, so larger tables give more files, not larger ones.
+    """
+    df.write.mode(mode).option("maxRecordsPerFile", FILE_RECORDS).options(**_dialect(sep, line_sep, writing=True)).csv(path)
 
 
 def text_schema(columns: Sequence[str]) -> T.StructType:
@@ -68,7 +74,7 @@ def read_csv(
     it every column is read as text under its header name. ``columns`` keeps
     only the named columns, chosen by header name, and the CSV parser skips
     the others. ``multiline`` allows quoted cells that span lines; it makes
-    each file a single split. Values listed in ``null_values`` read as null.
+    each file a single split, which ``write_csv`` keeps small. Values listed in ``null_values`` read as null.
     """
     reader = spark.read.options(**_dialect(sep, None, writing=False)).option(
         "multiLine", "true" if multiline else "false"
