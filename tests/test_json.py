@@ -56,6 +56,13 @@ def test_bridge_shapes(spark):
     assert got == sorted([(1, 7), (1, 9), (6, None), (6, None), (6, None), (7, 3), (7, 3)], key=repr)
 
 
+def test_bridge_takes_objects_only(spark):
+    # Made-up elements: text that looks like an object, and numbers that are not integers.
+    note = '{"patientDiagnoses": ["{", "{}", null, 4, [{"patientDiagnose": 1}], {"x": 1}, {"patientDiagnose": 2.5}, {"patientDiagnose": -3}, {"patientDiagnose": 99999999999999999999}]}'
+    rows = spark.createDataFrame([(1, 1, "2024-01-01", "x", note)], frame(spark).schema)
+    assert [r["diagnosis"] for r in consultation_diagnoses(rows).collect()] == [None, None, -3, None]
+
+
 def test_quarantine(spark):
     got = {(r["id"], r["reason"]) for r in closure_parse_failures(frame(spark)).collect()}
     assert got == {(8, "invalid"), (9, "null"), (10, "invalid")}
@@ -77,6 +84,7 @@ def test_flatten_ignores_partitioning(spark):
 # Made-up values that are not strings, and how the flat table shows them.
 WRITTEN = {
     "1.50": "1.50", "1e3": "1e3", "-0.0": "-0.0", "12345678901234567890123.10": "12345678901234567890123.10", "true": "true", "null": None, '"1.50"': "1.50",
+    "1e999": "1e999", "-1e999": "-1e999", '"Infinity"': "Infinity", '"{ 1.0"': "{ 1.0", '"[ 2.0 ]"': "[ 2.0 ]", '""': "",
     '{ "d": 1.50, "c" : [ 2E+2, "x 1.0 \\" 7" ] }': '{"d":1.50,"c":[2E+2,"x 1.0 \\" 7"]}', "[]": "[]",
 }
 

@@ -86,8 +86,11 @@ def json_string(v: Column, path: str, text: Column | None = None) -> Column:
     plain = F.try_variant_get(v, path, "string")
     if text is None:
         return plain
-    is_text = F.schema_of_variant(json_value(v, path)) == "STRING"
-    return F.when(plain.isNull() | is_text, plain).otherwise(_as_written(text, path))
+    # Only numbers, objects and arrays can differ from what was written, and few strings start like one.
+    # Digits and the minus sign sort before a colon; a number too large for a double is infinite.
+    suspect = (plain < ":") | plain.startswith("{") | plain.startswith("[") | (plain == "Infinity")
+    differs = suspect & (F.schema_of_variant(json_value(v, path)) != "STRING")
+    return F.when(differs, _as_written(text, path)).otherwise(plain)
 
 
 def json_boolean(v: Column, path: str) -> Column:
@@ -98,8 +101,7 @@ def json_boolean(v: Column, path: str) -> Column:
 
 def json_integer(v: Column, path: str) -> Column:
     """A JSON integer number as bigint; strings, fractions and out-of-range numbers are null."""
-    j = F.to_json(json_value(v, path))
-    return F.when(j.rlike(r"^-?[0-9]+$"), j.try_cast("bigint"))
+    return F.regexp_extract(F.to_json(json_value(v, path)), "^-?[0-9]+$", 0).try_cast("bigint")
 
 
 _READERS = {"string": json_string, "boolean": json_boolean, "bigint": json_integer}
@@ -127,5 +129,6 @@ def json_objects(v: Column, array_path: str, field: JsonField) -> Column:
     Elements that are not objects (such as ``[]``) are left out; an object without the
     field gives null. It is null for null documents and where there is no array.
     """
-    objects = F.filter(F.try_variant_get(v, array_path, "array<variant>"), lambda x: F.startswith(F.to_json(x), F.lit("{")))
+    elements = F.try_variant_get(v, array_path, "array<variant>")
+    objects = F.filter(elements, lambda x: F.try_variant_get(x, "$", "map<string, variant>").isNotNull())
     return F.transform(objects, field.read)
